@@ -126,9 +126,22 @@ def mean_hours(places: int = 2, t_end: str = "data_encerramento", t_step: str =
     return F.round(F.try_divide(F.sum(diff), denominator), places).cast("double")
 
 
+def ratio_half_up(num: Column, den: Column, places: int = 1) -> Column:
+    """num / den rounded half-up to ``places``, exactly, for integer num >= 0 and den > 0.
+
+    Integer arithmetic floor((2 * 10^p * num + den) / (2 * den)) / 10^p avoids the binary
+    representation errors that make doubles round 0.15 down; null when den is 0 or null.
+    """
+    scale = 10**places
+    n = num.cast("decimal(38,0)")
+    d = den.cast("decimal(38,0)")
+    q = F.floor(F.try_divide(n * F.lit(2 * scale) + d, d * F.lit(2)))
+    return (q / F.lit(float(scale))).cast("double")
+
+
 def percent(part: Column, whole: Column, places: int = 1) -> Column:
     """100 x part / whole rounded half-up; 0 when ``whole`` is 0."""
-    return F.coalesce(F.round(F.try_divide(part * F.lit(100.0), whole), places), F.lit(0.0))
+    return F.coalesce(ratio_half_up(part * F.lit(100), whole, places), F.lit(0.0))
 
 
 def first_row_key(ts: str = "data_encerramento", tie: str = "id") -> list[Column]:

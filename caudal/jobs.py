@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caudal.operators import lookup, reports
+from caudal.operators import hotspots as hotspot_ops
+from caudal.operators import incidents, lookup, recurrence, reports, text
 from caudal.sources.tables import load
 
 
@@ -139,3 +140,88 @@ def active_insights(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_model_metrics(spark: SparkSession, root: str) -> DataFrame:
     return lookup.latest(load(spark, root, "model_metrics"), "training_date", 10, ties=["modelo_versao"])
+
+
+# Text -----------------------------------------------------------------------------------------------
+
+
+def categorize_tickets(spark: SparkSession, root: str) -> DataFrame:
+    return text.categorize_tickets(_tickets(spark, root)).select("id", "categoria", "categoria_label", "source_text")
+
+
+def categorize_notes(spark: SparkSession, root: str) -> DataFrame:
+    return text.categorize_notes(_tickets(spark, root)).select("id", "categoria", "categoria_label")
+
+
+def extract_note_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return text.extract_note_addresses(_tickets(spark, root)).select(
+        "id", "logradouro_extraido", "numero", "referencia"
+    )
+
+
+def note_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    return text.note_sentiment(_tickets(spark, root)).select("id", "sentimento")
+
+
+def note_urgency(spark: SparkSession, root: str) -> DataFrame:
+    return text.note_urgency(_tickets(spark, root)).select("id", "urgente")
+
+
+def category_mix(spark: SparkSession, root: str) -> DataFrame:
+    return text.category_mix(_tickets(spark, root))
+
+
+def text_summary(spark: SparkSession, root: str) -> DataFrame:
+    return text.text_summary(_tickets(spark, root))
+
+
+# Recurrence -----------------------------------------------------------------------------------------
+
+
+def prior_ticket_count(spark: SparkSession, root: str) -> DataFrame:
+    return recurrence.prior_ticket_count(_tickets(spark, root)).select(
+        "id", "matricula", "data_encerramento", "count_reincidencia_matricula_90d"
+    )
+
+
+def days_since_previous(spark: SparkSession, root: str) -> DataFrame:
+    return recurrence.days_since_previous(_tickets(spark, root)).select(
+        "id", "matricula", "data_encerramento", "dias_desde_ultimo_chamado"
+    )
+
+
+def recurrence_label(spark: SparkSession, root: str) -> DataFrame:
+    return recurrence.recurrence_label(_tickets(spark, root)).select(
+        "id", "matricula", "data_encerramento", "is_reincidencia_30d"
+    )
+
+
+def chronic_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return recurrence.chronic_accounts(_tickets(spark, root))
+
+
+def palliative_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return recurrence.palliative_accounts(_tickets(spark, root))
+
+
+def recurrence_summary(spark: SparkSession, root: str) -> DataFrame:
+    return recurrence.recurrence_summary(_tickets(spark, root))
+
+
+def hotspots(spark: SparkSession, root: str) -> DataFrame:
+    return hotspot_ops.hotspots(_tickets(spark, root))
+
+
+# Incidents ------------------------------------------------------------------------------------------
+
+
+def master_events(spark: SparkSession, root: str) -> DataFrame:
+    return incidents.master_events(_tickets(spark, root))
+
+
+def isolated_faults(spark: SparkSession, root: str) -> DataFrame:
+    return incidents.isolated_faults(_tickets(spark, root))
+
+
+def network_incidents(spark: SparkSession, root: str) -> DataFrame:
+    return incidents.network_incidents(_tickets(spark, root))
