@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.operators import hotspots as hotspot_ops
-from caudal.operators import incidents, lookup, recurrence, reports, text
+from caudal.operators import incidents, lookup, recurrence, reports, text, triage
+from caudal.plans import triage as triage_plan
+from caudal.sources import demands
 from caudal.sources.tables import load
 
 
@@ -225,3 +227,82 @@ def isolated_faults(spark: SparkSession, root: str) -> DataFrame:
 
 def network_incidents(spark: SparkSession, root: str) -> DataFrame:
     return incidents.network_incidents(_tickets(spark, root))
+
+
+# Demands --------------------------------------------------------------------------------------------
+
+
+def _demands(spark: SparkSession, root: str) -> DataFrame:
+    return demands.read_demands(load(spark, root, "demand_payloads"))
+
+
+def _replies(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, "review_replies")
+
+
+def parse_demand_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return _demands(spark, root)
+
+
+def rejected_demand_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries set aside because their body is not valid JSON or holds no demand array."""
+    return demands.split_payloads(load(spark, root, "demand_payloads"))[1]
+
+
+def recover_demand_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return triage.recover_account(_demands(spark, root)).select(
+        "batch_id", "pos", "matricula", "matricula_final", "recuperada"
+    )
+
+
+def street_search_terms(spark: SparkSession, root: str) -> DataFrame:
+    return triage.street_search_term(_demands(spark, root)).select(
+        "batch_id", "pos", "logradouro", "termo_busca", "termo_valido"
+    )
+
+
+def throttle_demands(spark: SparkSession, root: str) -> DataFrame:
+    return triage.throttle_demands(_demands(spark, root)).select(
+        "batch_id", "pos", "chave_logradouro", "ordem_na_rua", "limitada"
+    )
+
+
+def _history(spark: SparkSession, root: str) -> DataFrame:
+    return triage_plan.demand_history(_demands(spark, root), _tickets(spark, root))
+
+
+def demand_account_history(spark: SparkSession, root: str) -> DataFrame:
+    d = triage.account_history(triage.recover_account(_demands(spark, root)), _tickets(spark, root))
+    return d.select("batch_id", "pos", "q_mat_total", "q_mat_6m", "q_mat_12m", "q_mat_24m", "last_req_date")
+
+
+def demand_street_history(spark: SparkSession, root: str) -> DataFrame:
+    d = triage.street_history(triage.street_search_term(_demands(spark, root)), _tickets(spark, root))
+    return d.select("batch_id", "pos", "q_logr", "q_logr_6m")
+
+
+def attention_levels(spark: SparkSession, root: str) -> DataFrame:
+    d = triage.attention_level(triage.account_history(triage.recover_account(_demands(spark, root)), _tickets(spark, root)))
+    return d.select("batch_id", "pos", "risco_nivel", "risco_alerta")
+
+
+def risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    return _history(spark, root).select("batch_id", "pos", "chance_reincidencia")
+
+
+def recommendations(spark: SparkSession, root: str) -> DataFrame:
+    d = triage_plan.with_reviews(_history(spark, root), _replies(spark, root))
+    return triage.recommendation(d).select("batch_id", "pos", "recomendacao", "relatorio")
+
+
+def review_requests(spark: SparkSession, root: str) -> DataFrame:
+    return triage.review_requests(_history(spark, root)).select("batch_id", "pos", "texto_pedido")
+
+
+def attach_reviews(spark: SparkSession, root: str) -> DataFrame:
+    requests = triage.review_requests(_history(spark, root))
+    return triage.attach_reviews(requests, _replies(spark, root)).select("batch_id", "pos", "insight", "sentimento")
+
+
+def triage_demands(spark: SparkSession, root: str) -> DataFrame:
+    return triage_plan.triage_demands(_demands(spark, root), _tickets(spark, root), replies=_replies(spark, root))
