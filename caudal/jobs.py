@@ -7,11 +7,14 @@ library's operators with their default parameters and select the published outpu
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caudal.operators import hotspots as hotspot_ops
-from caudal.operators import incidents, lookup, recurrence, reports, text, triage
+from caudal.operators import features, incidents, lookup, model, recurrence, reports, selection, text, triage
+from caudal.plans import training
 from caudal.plans import triage as triage_plan
 from caudal.sources import demands
+from caudal.session import shared_dir
 from caudal.sources.tables import load
 
 
@@ -124,8 +127,6 @@ def top_values_by_group(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_predictions(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     return lookup.latest(
         load(spark, root, "prediction_log"), "created_at", 50,
         ties=[F.col("solicitacao_id").asc(), F.col("score_prioridade").desc()],
@@ -133,8 +134,6 @@ def latest_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_insights(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     return lookup.latest(load(spark, root, "insight_log"), "created_at", 10, where=F.col("ativo")).select(
         "id", "tipo_insight", "titulo", "bairro", "nivel_criticidade", "ativo", "created_at"
     )
@@ -306,3 +305,137 @@ def attach_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def triage_demands(spark: SparkSession, root: str) -> DataFrame:
     return triage_plan.triage_demands(_demands(spark, root), _tickets(spark, root), replies=_replies(spark, root))
+
+
+# Features -------------------------------------------------------------------------------------------
+
+
+def normalized_categories(spark: SparkSession, root: str) -> DataFrame:
+    return features.normalize_categories(_tickets(spark, root)).select(
+        "id", "tipo", "especificacao", "bairro", "setor", "localidade", "unidade_os", "situacao", "mes"
+    )
+
+
+def resolution_hours_imputed(spark: SparkSession, root: str) -> DataFrame:
+    t = _tickets(spark, root)
+    median = features.fit_hours_median(t)
+    out = features.resolution_hours(t, median)
+    return out.select("id", "tempo_resolucao_horas", F.lit(median).cast("double").alias("mediana"))
+
+
+def resolution_median_approx(spark: SparkSession, root: str) -> DataFrame:
+    hours = _tickets(spark, root).select(features.clipped_hours().alias("h"))
+    return selection.approx_median(hours, "h", 0.01)
+
+
+def calendar_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.calendar_features(_tickets(spark, root)).select(
+        "id", "dia_da_semana", "mes_do_ano", "hora_encerramento", "eh_fim_de_semana"
+    )
+
+
+def resolved_flag(spark: SparkSession, root: str) -> DataFrame:
+    return features.resolved_flag(_tickets(spark, root)).select("id", "is_resolved")
+
+
+def location_frequency(spark: SparkSession, root: str) -> DataFrame:
+    x = features.normalize_categories(_tickets(spark, root))
+    return features.location_frequency(x, features.fit_location_counts(x)).select("id", "freq_localizacao")
+
+
+def palliative_flag(spark: SparkSession, root: str) -> DataFrame:
+    t = _tickets(spark, root)
+    x = features.resolution_hours(recurrence.days_since_previous(t), features.fit_hours_median(t))
+    return features.palliative_flag(x).select("id", "flag_reparo_paliativo")
+
+
+def frequency_encoding(spark: SparkSession, root: str) -> DataFrame:
+    x = features.normalize_categories(_tickets(spark, root))
+    return features.frequency_encode(x, features.fit_frequency_tables(x)).select(
+        "id", "frequencia_bairro", "frequencia_tipo", "frequencia_setor", "frequencia_matricula"
+    )
+
+
+def interaction_features(spark: SparkSession, root: str) -> DataFrame:
+    t = _tickets(spark, root)
+    median = features.fit_hours_median(t)
+    x = features.normalize_categories(recurrence.prior_ticket_count(t))
+    x = features.location_frequency(features.resolution_hours(x, median), features.fit_location_counts(x))
+    return features.interaction_features(x, median).select(
+        "id", "resolucao_x_reincidencia", "ratio_velocidade_resolucao", "score_risco_local"
+    )
+
+
+def day_period(spark: SparkSession, root: str) -> DataFrame:
+    return features.day_period(features.calendar_features(_tickets(spark, root))).select("id", "periodo_dia")
+
+
+def _categorised(spark: SparkSession, root: str) -> DataFrame:
+    t = _tickets(spark, root)
+    raw = t.withColumns({"_raw_tipo": F.col("tipo"), "_raw_especificacao": F.col("especificacao")})
+    return features.model_category(features.normalize_categories(raw))
+
+
+def capped_categories(spark: SparkSession, root: str) -> DataFrame:
+    x = _categorised(spark, root)
+    levels = features.fit_capped_levels(x, features.CAPPED, 30)
+    return features.cap_categories(x, levels).select("id", *features.CAPPED)
+
+
+def one_hot_features(spark: SparkSession, root: str) -> DataFrame:
+    x = _categorised(spark, root)
+    levels = features.fit_capped_levels(x, features.CAPPED, 30)
+    dummies = features.fit_one_hot_levels(levels)
+    out = features.one_hot(features.cap_categories(x, levels), dummies)
+    return out.select("id", *[f"{c}_{v}" for c, vals in dummies.items() for v in vals])
+
+
+def model_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    table, state = features.build_features(_tickets(spark, root))
+    return table.select("id", *state.feature_columns)
+
+
+def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    labelled = recurrence.recurrence_label(_tickets(spark, root)).select("id", "is_reincidencia_30d")
+    return model.stratified_split(labelled).select("id", "is_reincidencia_30d", "conjunto")
+
+
+# Models ---------------------------------------------------------------------------------------------
+
+TRAINING_TREES = 200
+
+
+def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
+    _, preds, _, _ = training.holdout_predictions(_tickets(spark, root), "gradient_boosting", TRAINING_TREES)
+    return preds
+
+
+def train_random_forest(spark: SparkSession, root: str) -> DataFrame:
+    _, preds, _, _ = training.holdout_predictions(_tickets(spark, root), "random_forest", TRAINING_TREES)
+    return preds
+
+
+def evaluate_model(spark: SparkSession, root: str) -> DataFrame:
+    _, preds, state, total = training.holdout_predictions(_tickets(spark, root), "gradient_boosting", TRAINING_TREES)
+    return model.evaluate(preds, total, len(state.feature_columns))
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    fitted, _, state, _ = training.holdout_predictions(_tickets(spark, root), "gradient_boosting", TRAINING_TREES)
+    return model.feature_importance(fitted, state.feature_columns, 15)
+
+
+def train_recurrence_model(spark: SparkSession, root: str) -> DataFrame:
+    """Retrain into a new model folder under the shared checkpoint folder and record the metrics."""
+    models = shared_dir(spark, "models")
+    return training.train_recurrence_model(
+        _tickets(spark, root), models, trees=TRAINING_TREES, metrics_path=f"{models}/model_metrics"
+    )
+
+
+def score_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Retrain a model version, then score every ticket with the latest version against all tickets."""
+    models = shared_dir(spark, "models")
+    t = _tickets(spark, root)
+    training.train_recurrence_model(t, models, trees=TRAINING_TREES)
+    return training.score_tickets(t, models, history=t, log_path=f"{models}/prediction_log")
