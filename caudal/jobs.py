@@ -13,7 +13,7 @@ from caudal.operators import hotspots as hotspot_ops
 from caudal.operators import features, incidents, lookup, model, recurrence, reports, selection, text, triage
 from caudal.plans import training
 from caudal.plans import triage as triage_plan
-from caudal.sources import demands
+from caudal.sources import demands, exports
 from caudal.session import shared_dir
 from caudal.sources.tables import load
 
@@ -439,3 +439,19 @@ def score_tickets(spark: SparkSession, root: str) -> DataFrame:
     t = _tickets(spark, root)
     training.train_recurrence_model(t, models, trees=TRAINING_TREES)
     return training.score_tickets(t, models, history=t, log_path=f"{models}/prediction_log")
+
+
+# Loading --------------------------------------------------------------------------------------------
+
+
+def load_ticket_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Load the export rows into a new ticket table in the shared folder and return what was stored."""
+    target = shared_dir(spark, "tickets")
+    tickets, rejects = exports.load_exports(load(spark, root, "ticket_exports"))
+    exports.write_tickets(tickets, f"{target}/tickets")
+    exports.write_rejects(rejects, f"{target}/rejects", target.rsplit("/", 1)[-1])
+    return spark.read.parquet(f"{target}/tickets")
+
+
+def export_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return exports.rejected_rows(exports.prepare_exports(load(spark, root, "ticket_exports")))
