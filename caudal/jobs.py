@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caudal.operators import hotspots as hotspot_ops
 from caudal.operators import features, incidents, lookup, model, recurrence, reports, selection, text, triage
-from caudal.plans import training
+from caudal.plans import briefs, training
 from caudal.plans import triage as triage_plan
 from caudal.sources import demands, exports
 from caudal.session import shared_dir
@@ -455,3 +455,26 @@ def load_ticket_exports(spark: SparkSession, root: str) -> DataFrame:
 
 def export_rejects(spark: SparkSession, root: str) -> DataFrame:
     return exports.rejected_rows(exports.prepare_exports(load(spark, root, "ticket_exports")))
+
+
+# Briefs ---------------------------------------------------------------------------------------------
+
+
+def operations_brief(spark: SparkSession, root: str) -> DataFrame:
+    """The operations brief, also appended as an active insight to an insight table in the shared folder."""
+    brief = briefs.operations_brief(_tickets(spark, root), load(spark, root, "prediction_log"))
+    stored = shared_dir(spark, "briefs")
+    brief.write.parquet(f"{stored}/operations_brief")
+    saved = spark.read.parquet(f"{stored}/operations_brief")
+    briefs.brief_as_insight(saved, "operations_brief", "Brief operacional").write.mode("append").parquet(
+        f"{stored}/insight_log"
+    )
+    return saved
+
+
+def executive_brief(spark: SparkSession, root: str) -> DataFrame:
+    return briefs.executive_brief(_tickets(spark, root))
+
+
+def status_brief(spark: SparkSession, root: str) -> DataFrame:
+    return briefs.status_brief(_tickets(spark, root), load(spark, root, "insight_log"))
