@@ -21,13 +21,13 @@ def kth_smallest(df: DataFrame, column: str, k: int, bins: int = 1024, max_colle
     lo, hi, below = stats["lo"], stats["hi"], 0
     while True:
         inside = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
+        st = inside.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+        lo, hi = st["lo"], st["hi"]
         if lo == hi:
             return lo
-        count_inside = inside.count()
-        if count_inside <= max_collect:
-            ordered = sorted(r[0] for r in inside.collect())
-            return ordered[k - below]
         width = (hi - lo) / bins
+        if st["n"] <= max_collect or width <= 0.0:
+            return sorted(r[0] for r in inside.collect())[k - below]
         bucket = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
         hist = sorted(inside.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect())
         running, chosen = below, hist[-1]["b"]
