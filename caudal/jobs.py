@@ -403,25 +403,32 @@ def stratified_split(spark: SparkSession, root: str) -> DataFrame:
 # Models ---------------------------------------------------------------------------------------------
 
 TRAINING_TREES = 200
+_HOLDOUT: dict = {}
+
+
+def _holdout(spark: SparkSession, root: str, model_type: str):
+    """One hold-out fit per (session, tables, model type), shared by the model reports of a session."""
+    key = (id(spark), root, model_type, TRAINING_TREES)
+    if key not in _HOLDOUT:
+        _HOLDOUT[key] = training.holdout_predictions(_tickets(spark, root), model_type, TRAINING_TREES)
+    return _HOLDOUT[key]
 
 
 def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
-    _, preds, _, _ = training.holdout_predictions(_tickets(spark, root), "gradient_boosting", TRAINING_TREES)
-    return preds
+    return _holdout(spark, root, "gradient_boosting")[1]
 
 
 def train_random_forest(spark: SparkSession, root: str) -> DataFrame:
-    _, preds, _, _ = training.holdout_predictions(_tickets(spark, root), "random_forest", TRAINING_TREES)
-    return preds
+    return _holdout(spark, root, "random_forest")[1]
 
 
 def evaluate_model(spark: SparkSession, root: str) -> DataFrame:
-    _, preds, state, total = training.holdout_predictions(_tickets(spark, root), "gradient_boosting", TRAINING_TREES)
+    _, preds, state, total = _holdout(spark, root, "gradient_boosting")
     return model.evaluate(preds, total, len(state.feature_columns))
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    fitted, _, state, _ = training.holdout_predictions(_tickets(spark, root), "gradient_boosting", TRAINING_TREES)
+    fitted, _, state, _ = _holdout(spark, root, "gradient_boosting")
     return model.feature_importance(fitted, state.feature_columns, 15)
 
 

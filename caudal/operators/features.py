@@ -18,6 +18,7 @@ from caudal.functions.exprs import MICROS_PER_HOUR, micros, strip, utc_date, utc
 from caudal.operators import recurrence, reports
 from caudal.operators.lookup import top_values
 from caudal.operators.selection import exact_median
+from caudal.session import ensure_checkpoint_dir
 
 # Null fills of the categorical fields, and which of them are stripped and upper-cased.
 CATEGORY_FILLS = {
@@ -201,7 +202,7 @@ def sequence_features(t: DataFrame, history: DataFrame | None = None) -> DataFra
     """Prior 90-day count, days since previous and the 30-day label, computed over ``history``
     (default: ``t`` itself) and kept for the rows of ``t``."""
     base = (t if history is None else history).select("id", "matricula", "data_encerramento")
-    seq = recurrence.prior_ticket_count(recurrence.days_since_previous(recurrence.recurrence_label(base)))
+    seq = recurrence.prior_ticket_count(recurrence.gap_and_label(base))
     seq = seq.select("id", "count_reincidencia_matricula_90d", "dias_desde_ultimo_chamado", "is_reincidencia_30d")
     if history is None:
         return t.join(seq, "id")
@@ -238,6 +239,9 @@ def build_features(
     x = interaction_features(x, state.median)
     x = day_period(x)
     if fitting:
+        # The fitted steps below read this frame several times: cut its lineage once, in the shared folder.
+        ensure_checkpoint_dir(x.sparkSession)
+        x = x.checkpoint(eager=True)
         state.capped_levels = fit_capped_levels(x, CAPPED, k)
         state.dummy_levels = fit_one_hot_levels(state.capped_levels)
     x = cap_categories(x, state.capped_levels)

@@ -59,6 +59,19 @@ def recurrence_label(t: DataFrame, days: int = 30) -> DataFrame:
     return linked.withColumn("is_reincidencia_30d", label).drop("prev_ts", "prev_tie", "next_ts", "next_tie")
 
 
+def gap_and_label(t: DataFrame, days: int = 30) -> DataFrame:
+    """``days_since_previous`` and ``recurrence_label`` from a single neighbour pass."""
+    linked = with_neighbours(t)
+    gap = whole_days("data_encerramento", "prev_ts")
+    ahead = whole_days("next_ts", "data_encerramento")
+    return linked.withColumns(
+        {
+            "dias_desde_ultimo_chamado": F.coalesce(gap, F.lit(NO_PREVIOUS_DAYS)).cast("long"),
+            "is_reincidencia_30d": F.when(ahead.between(1, days), 1).otherwise(0).cast("int"),
+        }
+    ).drop("prev_ts", "prev_tie", "next_ts", "next_tie")
+
+
 def prior_ticket_count(t: DataFrame, days: int = 90) -> DataFrame:
     """Adds ``count_reincidencia_matricula_90d``: the account's tickets closed 1 to ``days`` whole days
     before this one (elapsed time in [1 day, days + 1 days)); 0 when undated or without account."""
