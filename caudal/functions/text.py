@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caudal.functions.exprs import DIGIT, WS, WS_CHARS, col, strip
@@ -26,27 +26,31 @@ from caudal.functions.lexicons import (
 Lexicon = Sequence[tuple[str, str, Sequence[str]]]
 
 
+def _hit_marks(text_lower: Column, keywords: Sequence[str]) -> Column:
+    # One character per entry that occurs; concat_ws skips the nulls of entries that do not. Spark
+    # generates each child as its own small method, where a long chain of additions would become one
+    # huge method that is slow to compile.
+    return F.concat_ws("", *[F.when(text_lower.contains(kw), F.lit("1")) for kw in keywords])
+
+
 def keyword_hits(text_lower: Column, keywords: Sequence[str]) -> Column:
     """How many entries of ``keywords`` occur in the (already lower-cased) text; 0 for null text.
 
     A repeated entry counts each time it is listed.
     """
-    total = F.lit(0)
-    for kw in keywords:
-        total = total + F.coalesce(text_lower.contains(kw), F.lit(False)).cast("int")
-    return total
+    return F.length(_hit_marks(text_lower, keywords))
 
 
 def any_keyword(text_lower: Column, keywords: Sequence[str]) -> Column:
-    hit = F.lit(False)
-    for kw in keywords:
-        hit = hit | F.coalesce(text_lower.contains(kw), F.lit(False))
-    return hit
+    """True when any entry occurs in the (already lower-cased) text; false for null text."""
+    return keyword_hits(text_lower, keywords) > 0
+
 
+def category(text: str | Column, lexicon: Lexicon = TECHNICAL_CATEGORIES, lowered: bool = False) -> Column:
+    """Category id of the text: the highest keyword score above 0, ties to the earlier category.
 
-def category(text: str | Column, lexicon: Lexicon = TECHNICAL_CATEGORIES) -> Column:
-    """Category id of the text: the highest keyword score above 0, ties to the earlier category."""
-    low = F.lower(col(text))
+    With ``lowered`` the text is already lower case (see ``with_case_views``)."""
+    low = col(text) if lowered else F.lower(col(text))
     scores = F.array(*[keyword_hits(low, kws) for _, _, kws in lexicon])
     best = F.array_max(scores)
     ids = F.array(*[F.lit(cid) for cid, _, _ in lexicon])
@@ -68,16 +72,16 @@ def fields_text(*fields: str | Column, stripped: bool = True) -> Column:
 
 
 def sentiment(text: str | Column, negative: Sequence[str] = NEGATIVE_KEYWORDS,
-              positive: Sequence[str] = POSITIVE_KEYWORDS) -> Column:
+              positive: Sequence[str] = POSITIVE_KEYWORDS, lowered: bool = False) -> Column:
     """'negativo', 'positivo' or 'neutro' by comparing negative and positive keyword hits."""
-    low = F.lower(col(text))
+    low = col(text) if lowered else F.lower(col(text))
     neg, pos = keyword_hits(low, negative), keyword_hits(low, positive)
     return F.when(neg > pos, "negativo").when(pos > neg, "positivo").otherwise("neutro")
 
 
-def urgency(text: str | Column, keywords: Sequence[str] = URGENCY_KEYWORDS) -> Column:
+def urgency(text: str | Column, keywords: Sequence[str] = URGENCY_KEYWORDS, lowered: bool = False) -> Column:
     """True when any urgency keyword occurs; false for no hit or no text."""
-    return any_keyword(F.lower(col(text)), keywords)
+    return any_keyword(col(text) if lowered else F.lower(col(text)), keywords)
 
 
 # Address patterns on upper-cased text. A street is a marker, white space, then the shortest run of
@@ -93,9 +97,9 @@ def _clean(c: Column, max_len: int) -> Column:
     return F.nullif(F.substring(strip(c), 1, max_len), F.lit(""))
 
 
-def street_in_text(text: str | Column) -> Column:
+def street_in_text(text: str | Column, uppered: bool = False) -> Column:
     """Street named in the text: the first marker, in priority order, whose pattern matches; 80 chars."""
-    up = F.upper(col(text))
+    up = col(text) if uppered else F.upper(col(text))
     out = None
     for p in STREET_PATTERNS:
         hit = up.rlike(p)
@@ -104,13 +108,19 @@ def street_in_text(text: str | Column) -> Column:
     return _clean(out, 80)
 
 
-def number_in_text(text: str | Column) -> Column:
+def number_in_text(text: str | Column, uppered: bool = False) -> Column:
     """House number: digits after the first N marker."""
-    up = F.upper(col(text))
+    up = col(text) if uppered else F.upper(col(text))
     return F.when(up.rlike(NUMBER_PATTERN), F.regexp_extract(up, NUMBER_PATTERN, 1))
 
 
-def landmark_in_text(text: str | Column) -> Column:
+def landmark_in_text(text: str | Column, uppered: bool = False) -> Column:
     """Landmark: text after a proximity word up to a full stop, a comma or the end; 100 chars."""
-    up = F.upper(col(text))
+    up = col(text) if uppered else F.upper(col(text))
     return _clean(F.when(up.rlike(LANDMARK_PATTERN), F.regexp_extract(up, LANDMARK_PATTERN, 1)), 100)
+
+
+def with_case_views(df: DataFrame, text: str, lower_name: str = "_low", upper_name: str = "_up") -> DataFrame:
+    """Adds the lower- and upper-cased text once, so the many keyword and pattern tests read a column
+    instead of re-casing long notes for every keyword."""
+    return df.withColumns({lower_name: F.lower(F.col(text)), upper_name: F.upper(F.col(text))})

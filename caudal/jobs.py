@@ -485,3 +485,8 @@ def executive_brief(spark: SparkSession, root: str) -> DataFrame:
 
 def status_brief(spark: SparkSession, root: str) -> DataFrame:
     return briefs.status_brief(_tickets(spark, root), load(spark, root, "insight_log"))
+
+
+def incident_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Side output of the incident feed: incidents per severity."""
+    return incidents.incident_counts(incidents.network_incidents(_tickets(spark, root)))

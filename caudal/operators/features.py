@@ -138,9 +138,8 @@ def day_period(t: DataFrame) -> DataFrame:
 
 def model_category(t: DataFrame) -> DataFrame:
     """Adds ``categoria``: the technical category of type, detail and note joined without stripping."""
-    return t.withColumn(
-        "categoria", tx.category(tx.fields_text("_raw_tipo", "_raw_especificacao", "observacao", stripped=False))
-    )
+    joined = F.lower(tx.fields_text("_raw_tipo", "_raw_especificacao", "observacao", stripped=False))
+    return t.withColumn("_low", joined).withColumn("categoria", tx.category("_low", lowered=True)).drop("_low")
 
 
 def fit_capped_levels(t: DataFrame, columns: list[str] = CAPPED, k: int = 30) -> dict[str, list[str]]:

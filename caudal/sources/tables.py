@@ -51,9 +51,20 @@ def read_table(
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores (a small file, or one
+    large Parquet row group) over all cores; a no-op for scans that are already wide enough.
+
+    Planning the scan lists files but reads no data."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def load(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read table ``name`` from the folder ``root``."""
-    return read_table(spark, table_path(root, name), columns)
+    """Read table ``name`` from the folder ``root``, spread over the cluster's cores."""
+    return spread(read_table(spark, table_path(root, name), columns))
 
 
 def tickets(spark: SparkSession, root: str) -> DataFrame:
