@@ -18,8 +18,9 @@ from caudal.session import shared_dir
 from caudal.sources.tables import load
 
 
-def _tickets(spark: SparkSession, root: str) -> DataFrame:
-    return load(spark, root, "tickets")
+def _tickets(spark: SparkSession, root: str, heavy: bool = False) -> DataFrame:
+    """The ticket table; ``heavy`` jobs (text tagging, features, models) spread a narrow scan first."""
+    return load(spark, root, "tickets", spread_rows=heavy)
 
 
 # Reports --------------------------------------------------------------------------------------------
@@ -147,33 +148,33 @@ def latest_model_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def categorize_tickets(spark: SparkSession, root: str) -> DataFrame:
-    return text.categorize_tickets(_tickets(spark, root)).select("id", "categoria", "categoria_label", "source_text")
+    return text.categorize_tickets(_tickets(spark, root, heavy=True)).select("id", "categoria", "categoria_label", "source_text")
 
 
 def categorize_notes(spark: SparkSession, root: str) -> DataFrame:
-    return text.categorize_notes(_tickets(spark, root)).select("id", "categoria", "categoria_label")
+    return text.categorize_notes(_tickets(spark, root, heavy=True)).select("id", "categoria", "categoria_label")
 
 
 def extract_note_addresses(spark: SparkSession, root: str) -> DataFrame:
-    return text.extract_note_addresses(_tickets(spark, root)).select(
+    return text.extract_note_addresses(_tickets(spark, root, heavy=True)).select(
         "id", "logradouro_extraido", "numero", "referencia"
     )
 
 
 def note_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    return text.note_sentiment(_tickets(spark, root)).select("id", "sentimento")
+    return text.note_sentiment(_tickets(spark, root, heavy=True)).select("id", "sentimento")
 
 
 def note_urgency(spark: SparkSession, root: str) -> DataFrame:
-    return text.note_urgency(_tickets(spark, root)).select("id", "urgente")
+    return text.note_urgency(_tickets(spark, root, heavy=True)).select("id", "urgente")
 
 
 def category_mix(spark: SparkSession, root: str) -> DataFrame:
-    return text.category_mix(_tickets(spark, root))
+    return text.category_mix(_tickets(spark, root, heavy=True))
 
 
 def text_summary(spark: SparkSession, root: str) -> DataFrame:
-    return text.text_summary(_tickets(spark, root))
+    return text.text_summary(_tickets(spark, root, heavy=True))
 
 
 # Recurrence -----------------------------------------------------------------------------------------
@@ -210,7 +211,7 @@ def recurrence_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hotspots(spark: SparkSession, root: str) -> DataFrame:
-    return hotspot_ops.hotspots(_tickets(spark, root))
+    return hotspot_ops.hotspots(_tickets(spark, root, heavy=True))
 
 
 # Incidents ------------------------------------------------------------------------------------------
@@ -344,7 +345,7 @@ def location_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def palliative_flag(spark: SparkSession, root: str) -> DataFrame:
-    t = _tickets(spark, root)
+    t = _tickets(spark, root, heavy=True)
     x = features.resolution_hours(recurrence.days_since_previous(t), features.fit_hours_median(t))
     return features.palliative_flag(x).select("id", "flag_reparo_paliativo")
 
@@ -357,7 +358,7 @@ def frequency_encoding(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interaction_features(spark: SparkSession, root: str) -> DataFrame:
-    t = _tickets(spark, root)
+    t = _tickets(spark, root, heavy=True)
     median = features.fit_hours_median(t)
     x = features.normalize_categories(recurrence.prior_ticket_count(t))
     x = features.location_frequency(features.resolution_hours(x, median), features.fit_location_counts(x))
@@ -371,7 +372,7 @@ def day_period(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _categorised(spark: SparkSession, root: str) -> DataFrame:
-    t = _tickets(spark, root)
+    t = _tickets(spark, root, heavy=True)
     raw = t.withColumns({"_raw_tipo": F.col("tipo"), "_raw_especificacao": F.col("especificacao")})
     return features.model_category(features.normalize_categories(raw))
 
@@ -391,7 +392,7 @@ def one_hot_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    table, state = features.build_features(_tickets(spark, root))
+    table, state = features.build_features(_tickets(spark, root, heavy=True))
     return table.select("id", *state.feature_columns)
 
 
@@ -410,7 +411,7 @@ def _holdout(spark: SparkSession, root: str, model_type: str):
     """One hold-out fit per (session, tables, model type), shared by the model reports of a session."""
     key = (id(spark), root, model_type, TRAINING_TREES)
     if key not in _HOLDOUT:
-        _HOLDOUT[key] = training.holdout_predictions(_tickets(spark, root), model_type, TRAINING_TREES)
+        _HOLDOUT[key] = training.holdout_predictions(_tickets(spark, root, heavy=True), model_type, TRAINING_TREES)
     return _HOLDOUT[key]
 
 
@@ -436,14 +437,14 @@ def train_recurrence_model(spark: SparkSession, root: str) -> DataFrame:
     """Retrain into a new model folder under the shared checkpoint folder and record the metrics."""
     models = shared_dir(spark, "models")
     return training.train_recurrence_model(
-        _tickets(spark, root), models, trees=TRAINING_TREES, metrics_path=f"{models}/model_metrics"
+        _tickets(spark, root, heavy=True), models, trees=TRAINING_TREES, metrics_path=f"{models}/model_metrics"
     )
 
 
 def score_tickets(spark: SparkSession, root: str) -> DataFrame:
     """Retrain a model version, then score every ticket with the latest version against all tickets."""
     models = shared_dir(spark, "models")
-    t = _tickets(spark, root)
+    t = _tickets(spark, root, heavy=True)
     training.train_recurrence_model(t, models, trees=TRAINING_TREES)
     return training.score_tickets(t, models, history=t, log_path=f"{models}/prediction_log")
 
@@ -454,14 +455,14 @@ def score_tickets(spark: SparkSession, root: str) -> DataFrame:
 def load_ticket_exports(spark: SparkSession, root: str) -> DataFrame:
     """Load the export rows into a new ticket table in the shared folder and return what was stored."""
     target = shared_dir(spark, "tickets")
-    tickets, rejects = exports.load_exports(load(spark, root, "ticket_exports"))
+    tickets, rejects = exports.load_exports(load(spark, root, "ticket_exports", spread_rows=True))
     exports.write_tickets(tickets, f"{target}/tickets")
     exports.write_rejects(rejects, f"{target}/rejects", target.rsplit("/", 1)[-1])
     return spark.read.parquet(f"{target}/tickets")
 
 
 def export_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return exports.rejected_rows(exports.prepare_exports(load(spark, root, "ticket_exports")))
+    return exports.rejected_rows(exports.prepare_exports(load(spark, root, "ticket_exports", spread_rows=True)))
 
 
 # Briefs ---------------------------------------------------------------------------------------------
@@ -469,7 +470,7 @@ def export_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def operations_brief(spark: SparkSession, root: str) -> DataFrame:
     """The operations brief, also appended as an active insight to an insight table in the shared folder."""
-    brief = briefs.operations_brief(_tickets(spark, root), load(spark, root, "prediction_log"))
+    brief = briefs.operations_brief(_tickets(spark, root, heavy=True), load(spark, root, "prediction_log"))
     stored = shared_dir(spark, "briefs")
     brief.write.parquet(f"{stored}/operations_brief")
     saved = spark.read.parquet(f"{stored}/operations_brief")
@@ -480,11 +481,11 @@ def operations_brief(spark: SparkSession, root: str) -> DataFrame:
 
 
 def executive_brief(spark: SparkSession, root: str) -> DataFrame:
-    return briefs.executive_brief(_tickets(spark, root))
+    return briefs.executive_brief(_tickets(spark, root, heavy=True))
 
 
 def status_brief(spark: SparkSession, root: str) -> DataFrame:
-    return briefs.status_brief(_tickets(spark, root), load(spark, root, "insight_log"))
+    return briefs.status_brief(_tickets(spark, root, heavy=True), load(spark, root, "insight_log"))
 
 
 def incident_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caudal.functions.exprs import DEFAULT_AS_OF, MICROS_PER_HOUR, col, contains_ci, micros, ts_literal
+from caudal.functions.exprs import DEFAULT_AS_OF, col, contains_ci, ts_literal
 
 SEARCH_FIELDS = ("bairro", "tipo", "situacao", "setor", "localidade", "logradouro", "servico")
 
@@ -102,6 +102,47 @@ def top_values_array(df: DataFrame, group: str | Sequence[str], value: str, k: i
     )
 
 
-def hours_ago(as_of: datetime, hours: int) -> Column:
-    """Epoch microseconds of ``as_of - hours``."""
-    return micros(ts_literal(as_of)) - F.lit(hours * MICROS_PER_HOUR)
+
+
+# DuckDB statements of the lookups with the parameters of the sample jobs.
+SEARCH_TICKETS_SQL = """
+SELECT id, bairro, tipo, situacao, setor, localidade, logradouro, servico, created_at FROM tickets
+WHERE contains(lower(bairro), 'centro') AND contains(lower(servico), 'vaz')
+ORDER BY created_at DESC, id ASC LIMIT 100
+"""
+
+TICKET_BY_ID_SQL = """
+SELECT id, ss, matricula, logradouro, data_encerramento, created_at FROM tickets
+WHERE id = (SELECT min(id) FROM tickets)
+"""
+
+RECENT_TICKETS_SQL = """
+SELECT id, setor, logradouro, servico, matricula, created_at FROM tickets
+WHERE created_at >= TIMESTAMPTZ '2024-12-30 00:00:00+00'
+"""
+
+LATEST_TICKETS_SQL = """
+SELECT id, matricula, data_encerramento, created_at FROM tickets
+ORDER BY data_encerramento DESC NULLS FIRST, id ASC LIMIT 5000
+"""
+
+TOP_VALUES_BY_GROUP_SQL = """
+SELECT grupo, valor, CAST(rank AS INTEGER) AS rank, total FROM (
+  SELECT bairro AS grupo, servico AS valor, count(*) AS total,
+         row_number() OVER (PARTITION BY bairro ORDER BY count(*) DESC, servico ASC NULLS LAST) AS rank
+  FROM tickets GROUP BY bairro, servico)
+WHERE rank <= 3
+"""
+
+LATEST_PREDICTIONS_SQL = """
+SELECT * FROM prediction_log ORDER BY created_at DESC, solicitacao_id ASC, score_prioridade DESC LIMIT 50
+"""
+
+ACTIVE_INSIGHTS_SQL = """
+SELECT id, tipo_insight, titulo, bairro, nivel_criticidade, ativo, created_at FROM insight_log
+WHERE ativo ORDER BY created_at DESC, id ASC LIMIT 10
+"""
+
+LATEST_MODEL_METRICS_SQL = """
+SELECT * FROM model_metrics ORDER BY training_date DESC, modelo_versao ASC LIMIT 10
+"""

@@ -62,9 +62,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def load(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read table ``name`` from the folder ``root``, spread over the cluster's cores."""
-    return spread(read_table(spark, table_path(root, name), columns))
+def load(
+    spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None, spread_rows: bool = False
+) -> DataFrame:
+    """Read table ``name`` from the folder ``root``; with ``spread_rows``, spread a narrow scan over all
+    cores (worth it before heavy per-row work such as text tagging, not before a cheap aggregation)."""
+    df = read_table(spark, table_path(root, name), columns)
+    return spread(df) if spread_rows else df
 
 
 def tickets(spark: SparkSession, root: str) -> DataFrame:
