@@ -53,9 +53,14 @@ def header_name(header: str) -> str:
 def read_exports(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Raw export rows from a folder of files, every column as text, headers in plain lower case.
 
-    CSV files are read with their first row as header, quoted multi-line cells, no type inference.
-    ``arquivo`` names the source file when the files do not carry it.
+    ``fmt`` is 'xlsx' (workbooks, first sheet), 'csv' (first row as header, quoted multi-line cells,
+    no type inference) or any Spark source. ``arquivo`` names the source file when the files do not
+    carry it.
     """
+    if fmt == "xlsx":
+        from caudal.sources.workbooks import read_workbooks
+
+        return read_workbooks(spark, path)
     if fmt == "csv":
         df = (
             spark.read.option("header", True).option("multiLine", True).option("escape", '"')
