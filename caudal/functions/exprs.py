@@ -31,6 +31,12 @@ INVALID_ACCOUNTS = ("", "nan", "None")
 DEFAULT_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
+# Accented letters of Portuguese text and their plain forms, position by position, for optional
+# accent folding before keyword matching.
+ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ"
+PLAIN = "aaaaaeeeeiiiiooooouuuucnAAAAAEEEEIIIIOOOOOUUUUCN"
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -50,6 +56,11 @@ def ts_literal(value: datetime) -> Column:
     return F.timestamp_micros(F.lit(us))
 
 
+def fold_accents(c: str | Column) -> Column:
+    """The text with accented letters replaced by their plain forms ('água' becomes 'agua')."""
+    return F.translate(col(c), ACCENTED, PLAIN)
+
+
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing white space, tabs and no-break spaces included."""
     return F.regexp_replace(col(c), f"^{WS}+|{WS}+$", "")

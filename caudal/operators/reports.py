@@ -509,3 +509,27 @@ SELECT {_YEAR} AS ano,
 ) + """
 FROM tickets WHERE data_encerramento IS NOT NULL GROUP BY ano ORDER BY ano
 """
+
+
+# View names under which the base view and the reports are exposed to SQL users.
+VIEW_NAMES = {
+    "solicitacoes_analise": lambda t: enrich_tickets(t),
+    "kpis_gerais": kpis,
+    "analise_por_bairro": by_neighbourhood,
+    "analise_por_logradouro": lambda t: by_street(t, limit=None),
+    "pontos_criticos_logradouro": lambda t: critical_streets(t, limit=None),
+    "analise_por_servico": by_service,
+    "reincidencia_matricula": lambda t: repeat_accounts(t, limit=None),
+    "analise_temporal": monthly_series,
+}
+
+
+def register_views(t: DataFrame) -> list[str]:
+    """Register the enriched base view and the seven reports as temporary views over ``t``.
+
+    Views are lazy: each query against them plans from the ticket scan, so filters written in SQL
+    still reach the Parquet reader. Returns the registered names.
+    """
+    for name, build in VIEW_NAMES.items():
+        build(t).createOrReplaceTempView(name)
+    return list(VIEW_NAMES)

@@ -224,14 +224,18 @@ def load_exports(raw: DataFrame, loaded_at: datetime | None = None) -> tuple[Dat
     return tickets, rejected_rows(prepared)
 
 
-def write_tickets(t: DataFrame, path: str, replace: bool = False) -> int:
-    """Append (or replace) ticket rows at ``path`` and return the number of rows written.
+def write_tickets(t: DataFrame, path: str, replace: bool = False, partition_by: list[str] | None = None) -> int:
+    """Append (or replace) rows at ``path`` and return the number of rows written.
 
-    The count comes from an observation on the write itself, not from a second pass.
+    The count comes from an observation on the write itself, not from a second pass. With
+    ``partition_by`` (for example a closing-year column) readers that filter on it skip whole folders.
     """
     obs = Observation("written")
     observed = t.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite" if replace else "append").parquet(path)
+    writer = observed.write.mode("overwrite" if replace else "append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return int(obs.get["rows"])
 
 

@@ -86,3 +86,20 @@ def test_export_cleaning_on_made_up_rows(spark):
     assert g[1].logradouro is None
     (rej,) = bad.collect()
     assert rej.reasons == ["bad_cep", "bad_data_encerramento"] and rej.cep == "abc"
+
+
+def test_accent_folding_is_optional(spark):
+    # Notes made up for the test.
+    df = spark.createDataFrame([("1", "Falta de água na rua",)], "id string, observacao string")
+    plain = text.categorize_notes(df).first().categoria
+    folded = text.categorize_notes(df, fold_accents=True).first().categoria
+    assert plain == "NAO_CLASSIFICADO" and folded == "REDE_DISTRIBUICAO"
+
+
+def test_register_views(spark, sf_dir):
+    from caudal.operators import reports
+
+    names = reports.register_views(load(spark, sf_dir, "tickets"))
+    assert len(names) == 8
+    total = spark.sql("SELECT total_solicitacoes FROM kpis_gerais").first()[0]
+    assert total == spark.sql("SELECT count(*) FROM solicitacoes_analise").first()[0]
