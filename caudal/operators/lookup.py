@@ -104,6 +104,25 @@ def top_values_array(df: DataFrame, group: str | Sequence[str], value: str, k: i
 
 
 
+def top_values_arrays(df: DataFrame, group: Sequence[str], values: dict[str, str], k: int) -> DataFrame:
+    """Several ``top_values_array`` lists in one pass: ``values`` maps a value column to its output
+    name. The columns are unpivoted into (column, value) pairs, counted and ranked together, so the
+    table is shuffled once for all of them."""
+    keys = list(group)
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("_c"), F.col(c).cast("string").alias("_v")) for c in values])
+    )
+    long = df.select(*keys, pairs.alias("_p")).select(*keys, "_p._c", "_p._v")
+    ranked = top_values(long, [*keys, "_c"], "_v", k)
+    collected = ranked.groupBy(*keys).agg(F.collect_list(F.struct("_c", "rank", "_v", "total")).alias("_all"))
+
+    def one(c: str) -> Column:
+        mine = F.array_sort(F.filter("_all", lambda x: x["_c"] == F.lit(c)), lambda a, b: (a["rank"] - b["rank"]).cast("int"))
+        return F.transform(mine, lambda x: F.struct(x["_v"].alias("value"), x["total"].alias("total")))
+
+    return collected.select(*keys, *[one(c).alias(name) for c, name in values.items()])
+
+
 # DuckDB statements of the lookups with the parameters of the sample jobs.
 SEARCH_TICKETS_SQL = """
 SELECT id, bairro, tipo, situacao, setor, localidade, logradouro, servico, created_at FROM tickets
