@@ -433,19 +433,28 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return model.feature_importance(fitted, state.feature_columns, 15)
 
 
+_MODEL_ROOTS: dict = {}
+
+
 def train_recurrence_model(spark: SparkSession, root: str) -> DataFrame:
     """Retrain into a new model folder under the shared checkpoint folder and record the metrics."""
     models = shared_dir(spark, "models")
-    return training.train_recurrence_model(
+    training.train_recurrence_model(
         _tickets(spark, root, heavy=True), models, trees=TRAINING_TREES, metrics_path=f"{models}/model_metrics"
     )
+    _MODEL_ROOTS[(id(spark), root)] = models
+    return spark.read.parquet(f"{models}/model_metrics")
 
 
 def score_tickets(spark: SparkSession, root: str) -> DataFrame:
-    """Retrain a model version, then score every ticket with the latest version against all tickets."""
-    models = shared_dir(spark, "models")
+    """Score every ticket with the latest model version against all tickets, training one first when
+    this session has none for these tables."""
     t = _tickets(spark, root, heavy=True)
-    training.train_recurrence_model(t, models, trees=TRAINING_TREES)
+    models = _MODEL_ROOTS.get((id(spark), root))
+    if models is None:
+        models = shared_dir(spark, "models")
+        training.train_recurrence_model(t, models, trees=TRAINING_TREES)
+        _MODEL_ROOTS[(id(spark), root)] = models
     return training.score_tickets(t, models, history=t, log_path=f"{models}/prediction_log")
 
 

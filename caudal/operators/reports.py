@@ -27,7 +27,7 @@ from caudal.functions.exprs import (
 from caudal.functions.lexicons import CRITICAL_SERVICE_TERMS
 from caudal.operators.lookup import top_k
 
-# DuckDB fragments shared by the reference SQL below.
+# DuckDB fragments shared by the SQL statements below.
 _HOURS_US = "(epoch_us(data_encerramento) - epoch_us(data_ultima_tramitacao))"
 _MEAN_H2 = f"round(CAST(sum(CAST({_HOURS_US} AS DECIMAL(38,0))) AS DOUBLE) / (count({_HOURS_US}) * 3600000000.0), 2)"
 _MONTH = "CAST(month(timezone('UTC', data_encerramento)) AS INTEGER)"
