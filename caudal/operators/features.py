@@ -109,7 +109,11 @@ def frequency_encode(normalized: DataFrame, tables: dict[str, DataFrame]) -> Dat
     out = normalized
     for c, table in tables.items():
         name = f"frequencia_{c}"
-        out = out.join(table, c, "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long"))
+        # Rows whose value is null can never match; they skip the shuffle instead of all hashing to one
+        # partition.
+        keyed = out.where(F.col(c).isNotNull()).join(table, c, "left")
+        unkeyed = out.where(F.col(c).isNull()).withColumn(name, F.lit(None).cast("long"))
+        out = keyed.unionByName(unkeyed).withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long"))
     return out
 
 
