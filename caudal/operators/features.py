@@ -109,11 +109,16 @@ def frequency_encode(normalized: DataFrame, tables: dict[str, DataFrame]) -> Dat
     out = normalized
     for c, table in tables.items():
         name = f"frequencia_{c}"
-        # Rows whose value is null can never match; they skip the shuffle instead of all hashing to one
-        # partition.
-        keyed = out.where(F.col(c).isNotNull()).join(table, c, "left")
-        unkeyed = out.where(F.col(c).isNull()).withColumn(name, F.lit(None).cast("long"))
-        out = keyed.unionByName(unkeyed).withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long"))
+        # A null value can never match. It is joined under a per-row key that no real value can take
+        # (a NUL-prefixed id), so rows without a value spread over the partitions instead of all
+        # hashing to one.
+        key = F.coalesce(F.col(c), F.concat(F.lit("\u0000"), F.col("id")))
+        out = (
+            out.withColumn("_fk", key)
+            .join(table.withColumnRenamed(c, "_fk"), "_fk", "left")
+            .drop("_fk")
+            .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long"))
+        )
     return out
 
 

@@ -103,3 +103,36 @@ def test_register_views(spark, sf_dir):
     assert len(names) == 8
     total = spark.sql("SELECT total_solicitacoes FROM kpis_gerais").first()[0]
     assert total == spark.sql("SELECT count(*) FROM solicitacoes_analise").first()[0]
+
+
+def py_category(text_lower, lexicon):
+    scores = [sum(1 for k in kws if k in text_lower) for _, _, kws in lexicon]
+    best = max(scores)
+    return lexicon[scores.index(best)][0] if best > 0 else "NAO_CLASSIFICADO"
+
+
+def test_text_summary_matches_python(spark, odd_dir):
+    from caudal.functions.lexicons import NEGATIVE_KEYWORDS, POSITIVE_KEYWORDS, TECHNICAL_CATEGORIES, URGENCY_KEYWORDS
+
+    t = load(spark, odd_dir, "tickets")
+    notes = [r.observacao for r in t.select("observacao").collect() if r.observacao]
+    got = text.text_summary(t).first()
+    n = len(notes)
+    lows = [x.lower() for x in notes]
+    neg = [sum(k in x for k in NEGATIVE_KEYWORDS) for x in lows]
+    pos = [sum(k in x for k in POSITIVE_KEYWORDS) for x in lows]
+    negativo = sum(a > b for a, b in zip(neg, pos))
+    positivo = sum(b > a for a, b in zip(neg, pos))
+    urgent = sum(any(k in x for k in URGENCY_KEYWORDS) for x in lows)
+    cats = {}
+    for x in lows:
+        c = py_category(x, TECHNICAL_CATEGORIES)
+        cats[c] = cats.get(c, 0) + 1
+    streets = sum(py_address(x)[0] is not None for x in notes)
+    assert got.total_analisadas == n
+    assert (got.negativo, got.positivo, got.neutro) == (negativo, positivo, n - negativo - positivo)
+    assert got.total_urgentes == urgent
+    assert dict(got.categorias_tecnicas) == cats
+    assert got.logradouros_identificados == streets
+    half_up = lambda a: int((2000 * a + n) // (2 * n)) / 10.0
+    assert got.percentual_negativo == half_up(negativo) and got.taxa_urgencia == half_up(urgent)
