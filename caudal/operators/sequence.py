@@ -20,6 +20,9 @@ from caudal.functions.exprs import MICROS_PER_HOUR, micros
 # Default slice width: one hour of event time. A key's rows in one slice go to one task, and a key's
 # per-slice summary has one row per non-empty slice (at most about 8,800 a year).
 DEFAULT_SLICE_MICROS = MICROS_PER_HOUR
+# Slice width of the look-back counter: one day. Its in-slice running count streams in constant
+# memory (the sort spills), and hour slices measured six times slower from per-group overhead.
+LOOKBACK_SLICE_MICROS = 24 * MICROS_PER_HOUR
 
 
 def _slice_of(us_col, slice_micros: int):
@@ -68,7 +71,7 @@ def count_in_lookback(
     min_micros: int,
     max_micros: int,
     out: str,
-    slice_micros: int = DEFAULT_SLICE_MICROS,
+    slice_micros: int = LOOKBACK_SLICE_MICROS,
 ) -> DataFrame:
     """Per row of ``df`` (keyed by ``row_id``): rows of the same key whose time t' satisfies
     ``min_micros <= t - t' < max_micros``, as column ``out``.
