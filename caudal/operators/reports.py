@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from caudal.functions.exprs import (
     col,
     contains_ci,
-    is_valid_account,
     mean_hours,
     non_empty,
     or_default,
