@@ -12,22 +12,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def kth_smallest(df: DataFrame, column: str, k: int, bins: int = 1024, max_collect: int = 200_000):
-    """The k-th smallest (0-based) non-null value of numeric ``column``, exactly; None if out of range."""
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    if stats["n"] == 0 or not 0 <= k < stats["n"]:
-        return None
-    lo, hi, below = stats["lo"], stats["hi"], 0
+def _select(values: DataFrame, ks: list[int], n: int, lo: float, hi: float, bins: int, max_collect: int) -> list:
+    """The values at sorted positions ``ks`` (adjacent, ascending) of the non-null column ``v``."""
+    k, below = ks[0], 0
     while True:
         inside = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
         st = inside.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-        lo, hi = st["lo"], st["hi"]
-        if lo == hi:
-            return lo
+        lo, hi, count = st["lo"], st["hi"], st["n"]
+        if lo == hi and below + count > ks[-1]:
+            return [lo for _ in ks]
         width = (hi - lo) / bins
-        if st["n"] <= max_collect or width <= 0.0:
-            return sorted(r[0] for r in inside.collect())[k - below]
+        if count <= max_collect or width <= 0.0:
+            block = sorted(r[0] for r in inside.collect())
+            if below + len(block) > ks[-1]:
+                return [block[j - below] for j in ks]
+            # The block ends before the last wanted position: take the rest by a further selection.
+            first = [block[j - below] for j in ks if j - below < len(block)]
+            rest = [j for j in ks if j - below >= len(block)]
+            upper = values.where(F.col("v") > F.lit(hi))
+            st2 = upper.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+            shifted = [j - below - len(block) for j in rest]
+            return first + _select(upper, shifted, n, st2["lo"], st2["hi"], bins, max_collect)
         bucket = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
         hist = sorted(inside.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect())
         running, chosen = below, hist[-1]["b"]
@@ -37,23 +42,41 @@ def kth_smallest(df: DataFrame, column: str, k: int, bins: int = 1024, max_colle
                 break
             running += row["c"]
         # Keep one neighbouring bin on each side so floating-point bin edges can never exclude the
-        # wanted value; the count below the new range is then taken exactly.
+        # wanted values; the count below the new range is then taken exactly.
         new_lo = max(lo, lo + (chosen - 1) * width)
         new_hi = min(hi, lo + (chosen + 2) * width)
         if (new_lo, new_hi) == (lo, hi):
-            return sorted(r[0] for r in inside.collect())[k - below]
+            block = sorted(r[0] for r in inside.collect())
+            return [block[j - below] for j in ks]
         below = values.where(F.col("v") < F.lit(new_lo)).count()
         lo, hi = new_lo, new_hi
 
 
-def exact_median(df: DataFrame, column: str) -> float | None:
-    """Exact median of the non-null values: the middle value, or the mean of the two middle values."""
-    n = df.where(F.col(column).isNotNull()).count()
+def _values(df: DataFrame, column: str) -> DataFrame:
+    return df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+
+
+def kth_smallest(df: DataFrame, column: str, k: int, bins: int = 1024, max_collect: int = 200_000):
+    """The k-th smallest (0-based) non-null value of numeric ``column``, exactly; None if out of range."""
+    values = _values(df, column)
+    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    if stats["n"] == 0 or not 0 <= k < stats["n"]:
+        return None
+    return _select(values, [k], stats["n"], stats["lo"], stats["hi"], bins, max_collect)[0]
+
+
+def exact_median(df: DataFrame, column: str, bins: int = 1024, max_collect: int = 200_000) -> float | None:
+    """Exact median of the non-null values: the middle value, or the mean of the two middle values.
+
+    One statistics pass, then one selection that returns both middle positions."""
+    values = _values(df, column)
+    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    n = stats["n"]
     if n == 0:
         return None
-    a = kth_smallest(df, column, (n - 1) // 2)
-    b = a if n % 2 == 1 else kth_smallest(df, column, n // 2)
-    return (a + b) / 2.0
+    ks = sorted({(n - 1) // 2, n // 2})
+    picked = _select(values, ks, n, stats["lo"], stats["hi"], bins, max_collect)
+    return (picked[0] + picked[-1]) / 2.0
 
 
 def approx_median(df: DataFrame, column: str, relative_error: float = 0.01) -> DataFrame:

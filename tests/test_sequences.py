@@ -62,3 +62,14 @@ def test_selection_matches_sorting(spark):
         assert kth_smallest(df, "v", k, bins=8, max_collect=50) == clean[k]
     mid = (clean[(len(clean) - 1) // 2] + clean[len(clean) // 2]) / 2
     assert exact_median(df, "v") == mid
+
+
+def test_median_narrowing_with_ties(spark):
+    import statistics
+
+    rng = random.Random(11)
+    for trial in range(4):
+        # Values made up for the test: clustered, tied and spread.
+        values = [float(rng.choice([rng.randint(0, 5), rng.uniform(0, 100), 42.0])) for _ in range(200 + trial)]
+        df = spark.createDataFrame([(v,) for v in values], "v double")
+        assert exact_median(df, "v", bins=4, max_collect=7) == statistics.median(values)
