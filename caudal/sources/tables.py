@@ -56,10 +56,12 @@ def spread(df: DataFrame) -> DataFrame:
     large Parquet row group) over all cores; a no-op for scans that are already wide enough.
 
     Planning the scan lists files but reads no data."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (remote clients) keep the scan as planned
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def load(
