@@ -1,13 +1,80 @@
-"""One function per job on a folder of corpus tables: ``job(spark, tables_folder) -> DataFrame``."""
+"""One function per job on a folder of corpus tables: ``job(spark, tables_folder) -> DataFrame``.
+
+The folder holds ``documents`` (doc_id, text, lang, ...), ``labels`` (doc_id, quality), ``pages``
+(page_id, url, html) and ``embeddings`` (vec_id, embedding) as Parquet tables.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caudal.llm import simhash
+from caudal.llm import bpe, language, licenses, neighbours, packing, quality, simhash, warc
+from caudal.session import shared_dir
 from caudal.sources.tables import load
 
 
+def in_fold(parts: int, held_out: int) -> Column:
+    """Whether a document is held out from training, by the CRC-32 of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == held_out
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group of near-duplicate documents of every document, by SimHash of three-word shingles."""
     return simhash.near_duplicates(load(spark, root, "documents"), shingle=3, within=2)
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in the documents, with its place and passage."""
+    return licenses.scan(load(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of those whose language is known."""
+    docs = load(spark, root, "documents", ["doc_id", "text", "lang"]).withColumn("held_out", in_fold(4, 2))
+    model = language.learn_languages(docs.where(~F.col("held_out")))
+    found = docs.select("doc_id", "held_out", model.predict("text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Number of tokens of every document, and digests of its token ids and of the text they decode to.
+
+    ``vocabulary`` is a byte-level tokenizer file, by default that in the folder TOKENIZER_DIR."""
+    docs = load(spark, root, "documents", ["doc_id", "text"])
+    codec = bpe.build_codec(docs, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return docs.select("doc_id", codec.digests("text").alias("d")).select("doc_id", "d.*")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Training batch of every document, in length buckets with the least padding."""
+    return packing.pack(load(spark, root, "documents"))
+
+
+def labelled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Texts with a quality label that may be used for training."""
+    docs = load(spark, root, "documents", ["doc_id", "text"]).where(~in_fold(3, 1))
+    return docs.join(load(spark, root, "labels", ["doc_id", "quality"]), "doc_id")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learnt from two thirds of the labelled ones."""
+    score = quality.learn_quality(labelled_documents(spark, root)).score("text")
+    docs = load(spark, root, "documents", ["doc_id", "text"]).select("doc_id", in_fold(3, 1).alias("held_out"), score.alias("score"))
+    return docs.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages as WARC records, each payload once, and describe what reading them gives back."""
+    path = shared_dir(spark, "archive")
+    warc.write_archive(load(spark, root, "pages"), path)
+    number = lambda name: F.col(name).cast("long").alias(name)
+    return warc.read_archive(spark, path).select(number("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest neighbours of every 20th vector among all others."""
+    vectors = load(spark, root, "embeddings", ["vec_id", "embedding"])
+    return neighbours.search(vectors, vectors.where("vec_id % 20 = 0"), k=20)
