@@ -53,17 +53,17 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack(load(spark, root, "documents"))
 
 
-def labelled_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Texts with a quality label that may be used for training."""
-    docs = load(spark, root, "documents", ["doc_id", "text"]).where(~in_fold(3, 1))
-    return docs.join(load(spark, root, "labels", ["doc_id", "quality"]), "doc_id")
+def training_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Quality labels that may be used for training."""
+    return load(spark, root, "labels", ["doc_id", "quality"]).where(~in_fold(3, 1))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, learnt from two thirds of the labelled ones."""
-    score = quality.learn_quality(labelled_documents(spark, root)).score("text")
-    docs = load(spark, root, "documents", ["doc_id", "text"]).select("doc_id", in_fold(3, 1).alias("held_out"), score.alias("score"))
-    return docs.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    docs = load(spark, root, "documents", ["doc_id", "text"])
+    score = quality.learn_quality(docs, training_labels(spark, root)).score("text")
+    found = docs.select("doc_id", in_fold(3, 1).alias("held_out"), score.alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -96,19 +96,26 @@ def fit(held: list[np.ndarray], good: np.ndarray, cost: float = 1.0, passes: int
     return QualityModel(ratios, weights, bias, slope)
 
 
-def learn_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", sample_rows: int = 10_000) -> QualityModel:
-    """Learn from rows that hold a text and its label, 1 for good and 0 for bad; others are left out.
-
-    The fit runs on about ``sample_rows`` rows, drawn by chance with a fixed seed; a smaller table is
-    used whole. Only the features of these rows reach the driver."""
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("good")).where("good in (0, 1) and text is not null")
-    share = min(1.0, sample_rows / max(1, rows.count()))
+def learn_quality(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", sample_rows: int = 10_000
+) -> QualityModel:
+    """Learn from documents and a table of labels by id, 1 for good and 0 for bad; rows with other
+    labels, without a label or with a null text are left out.
+
+    The fit runs on at most about ``sample_rows`` labels, drawn by chance with a fixed seed; a smaller
+    table is used whole. So few labels go to where the texts are, and no text is shuffled. Only the
+    features of these rows reach the driver."""
+    labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("good")).where("good in (0, 1)")
+    share = min(1.0, sample_rows / max(1, labels.count()))
+    drawn = (labels if share == 1 else labels.sample(share, seed=1)).limit(2 * sample_rows)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    rows = texts.join(F.broadcast(drawn), "id").select("text", "good")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = [h.tobytes() for h in held_grams(batch["text"])]
             yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary()), batch["good"].cast(pa.int32())], ["held", "good"])
 
-    found = (rows if share == 1 else rows.sample(share, seed=1)).mapInArrow(grams, "held binary, good int").toArrow()
+    found = rows.mapInArrow(grams, "held binary, good int").toArrow()
     held = [np.frombuffer(h, np.int32) for h in found["held"].to_pylist()]
     return fit(held, found["good"].to_numpy() == 1)

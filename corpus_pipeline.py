@@ -16,7 +16,7 @@ from caudal.sources.tables import load
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, learnt from the labelled ones, finds likelier good than bad."""
-    model = quality.learn_quality(jobs.labelled_documents(spark, sf_dir))
+    model = quality.learn_quality(docs, jobs.training_labels(spark, sf_dir))
     return docs.where(model.score("text") >= 0.5)
 
 

@@ -37,14 +37,15 @@ def test_quality_of_unseen_texts(spark):
             text = rng.choice([text.upper().replace(" ", "!! "), " ".join([text.split()[0]] * 40), text.replace(" ", " ### ")])
         rows.append((i, text, int(good), 0.1))
     docs = spark.createDataFrame(rows + [(901, None, 1, 0.1), (902, "x", None, 0.1)], "doc_id long, text string, quality int, score double")
-    model = quality.learn_quality(docs.where("doc_id < 600 or doc_id > 900"), sample_rows=500)
+    labels = docs.select("doc_id", "quality")
+    model = quality.learn_quality(docs, labels.where("doc_id < 600 or doc_id > 900"), sample_rows=500)
     held_out = docs.where("doc_id between 600 and 899").select("quality", model.score("text").alias("s")).collect()
     assert sum((r.s >= 0.5) == (r.quality == 1) for r in held_out) >= 0.98 * len(held_out)
     odd = spark.createDataFrame([(None,), ("",), ("a",)], "text string").select(model.score("text").alias("s")).collect()
     assert len({r.s for r in odd}) == 1 and 0 <= odd[0].s <= 1
-    one_class = quality.learn_quality(docs.where("quality = 1"))
+    one_class = quality.learn_quality(docs, labels.where("quality = 1"))
     assert docs.where(one_class.score("text") < 0.5).count() == 0
-    assert docs.limit(0).select(quality.learn_quality(docs.limit(0)).score("text")).count() == 0
+    assert docs.limit(0).select(quality.learn_quality(docs, labels.limit(0)).score("text")).count() == 0
 
 
 def test_longest_run():
