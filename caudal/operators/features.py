@@ -17,7 +17,7 @@ from caudal.functions import text as tx
 from caudal.functions.exprs import MICROS_PER_HOUR, micros, strip, utc_date, utc_hour
 from caudal.operators import recurrence, reports
 from caudal.operators.lookup import top_values
-from caudal.operators.selection import exact_median
+from caudal.operators.selection import middle_values
 from caudal.session import ensure_checkpoint_dir
 
 # Null fills of the categorical fields, and which of them are stripped and upper-cased.
@@ -46,8 +46,11 @@ def clipped_hours() -> Column:
 
 
 def fit_hours_median(t: DataFrame) -> float | None:
-    """Exact median of the clipped hours of ``t``."""
-    return exact_median(t.select(clipped_hours().alias("h")), "h")
+    """Exact median of the clipped hours of ``t``, selected on whole microseconds."""
+    clipped = F.least(F.greatest(micros("data_encerramento") - micros("data_ultima_tramitacao"), F.lit(0)), F.lit(int(MAX_HOURS) * MICROS_PER_HOUR))
+    dated = t.where(F.col("data_encerramento").isNotNull() & F.col("data_ultima_tramitacao").isNotNull())
+    middle = middle_values(dated.select(clipped.alias("h")), "h")
+    return middle and (middle[0] / MICROS_PER_HOUR + middle[1] / MICROS_PER_HOUR) / 2.0
 
 
 def resolution_hours(t: DataFrame, median: float | None) -> DataFrame:
@@ -179,7 +182,7 @@ def fit_one_hot_levels(levels: dict[str, list[str]]) -> dict[str, list[str]]:
 
 
 def one_hot(t: DataFrame, dummy_levels: dict[str, list[str]]) -> DataFrame:
-    """One 0/1 column ``<column>_<level>`` per dummy level."""
+    """One 0/1 column ``<column>_<level>`` per dummy level; levels may hold any character."""
     return t.withColumns(
         {f"{c}_{v}": (F.col(c) == F.lit(v)).cast("int") for c, vals in dummy_levels.items() for v in vals}
     )
@@ -206,10 +209,21 @@ BASE_FEATURES = [
 ]
 
 
+# Numeric columns of a single ticket, known before any join.
+NUMBERS = [
+    "data_encerramento", "tempo_resolucao_horas", "dia_da_semana", "mes_do_ano", "hora_encerramento",
+    "eh_fim_de_semana", "is_resolved", "mes_numero", "ano",
+]
+
+
 def sequence_features(t: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Prior 90-day count, days since previous and the 30-day label, computed over ``history``
-    (default: ``t`` itself) and kept for the rows of ``t``."""
-    base = (t if history is None else history).select("id", "matricula", "data_encerramento")
+    (default: ``t`` itself) and kept for the rows of ``t``. Tickets of ``t`` that the history does not
+    have yet are added to it first."""
+    keys = ["id", "matricula", "data_encerramento"]
+    base = t.select(*keys)
+    if history is not None:
+        base = history.select(*keys).unionByName(base.join(history.select("id"), "id", "left_anti"))
     seq = recurrence.prior_ticket_count(recurrence.gap_and_label(base))
     seq = seq.select("id", "count_reincidencia_matricula_90d", "dias_desde_ultimo_chamado", "is_reincidencia_30d")
     if history is None:
@@ -239,7 +253,8 @@ def build_features(
     x = resolution_hours(x, state.median)
     x = calendar_features(x)
     x = resolved_flag(x)
-    x = model_category(x)
+    # The notes and other texts end here: joins and the stored table carry keys and numbers only.
+    x = model_category(x).select("id", "matricula", *CAPPED, *NUMBERS)
     x = sequence_features(x, history)
     x = location_frequency(x, state.location_counts)
     x = palliative_flag(x)
@@ -256,21 +271,26 @@ def build_features(
     x = one_hot(x, state.dummy_levels)
     dummies = [f"{c}_{v}" for c, vals in state.dummy_levels.items() for v in vals]
     candidates = BASE_FEATURES + dummies
-    x = x.fillna(0, subset=candidates)
+    x = x.select("id", "is_reincidencia_30d", "is_resolved", *[F.coalesce(quoted(c), F.lit(0)).alias(c) for c in candidates])
     if fitting:
         state.feature_columns = non_constant(x, candidates)
     for c in state.feature_columns:
         if c not in x.columns:
             x = x.withColumn(c, F.lit(0))
-    return x.select("id", "is_reincidencia_30d", "is_resolved", *state.feature_columns), state
+    return x.select("id", "is_reincidencia_30d", "is_resolved", *map(quoted, state.feature_columns)), state
+
+
+def quoted(name: str) -> str:
+    """A column name as Spark reads it, whatever characters a category value brought into it."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def non_constant(df: DataFrame, columns: list[str]) -> list[str]:
     """Columns whose minimum differs from their maximum: one aggregation over all of them."""
     if not columns:
         return []
-    row = df.agg(*[F.min(c).alias(f"a{i}") for i, c in enumerate(columns)],
-                 *[F.max(c).alias(f"b{i}") for i, c in enumerate(columns)]).first()
+    row = df.agg(*[F.min(quoted(c)).alias(f"a{i}") for i, c in enumerate(columns)],
+                 *[F.max(quoted(c)).alias(f"b{i}") for i, c in enumerate(columns)]).first()
     return [c for i, c in enumerate(columns) if row[f"a{i}"] != row[f"b{i}"]]
 
 

@@ -1,82 +1,69 @@
-"""Exact order statistics without gathering a column into one task.
+"""Exact order statistics without gathering or sorting a column.
 
 Spark's exact ``median``/``percentile`` merge every distinct value of a global aggregate in a single
-task. ``kth_smallest`` instead narrows a value range with equal-width histograms (one small aggregation
-per round, at most ``bins`` rows back to the driver) until the range holds few enough values to sort,
-then picks the exact value. Rounds are few: each shrinks the candidate count by about ``bins``.
+task. Here a value is found digit by digit instead: each of four passes counts the rows per value of the
+next 16 bits, among the rows that share the bits found so far. Only these counts reach the driver, so
+neither the number of rows nor of equal values matters.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _select(values: DataFrame, ks: list[int], n: int, lo: float, hi: float, bins: int, max_collect: int) -> list:
-    """The values at sorted positions ``ks`` (adjacent, ascending) of the non-null column ``v``."""
-    k, below = ks[0], 0
-    while True:
-        inside = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
-        st = inside.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-        lo, hi, count = st["lo"], st["hi"], st["n"]
-        if lo == hi and below + count > ks[-1]:
-            return [lo for _ in ks]
-        width = (hi - lo) / bins
-        if count <= max_collect or width <= 0.0:
-            block = sorted(r[0] for r in inside.collect())
-            if below + len(block) > ks[-1]:
-                return [block[j - below] for j in ks]
-            # The block ends before the last wanted position: take the rest by a further selection.
-            first = [block[j - below] for j in ks if j - below < len(block)]
-            rest = [j for j in ks if j - below >= len(block)]
-            upper = values.where(F.col("v") > F.lit(hi))
-            st2 = upper.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-            shifted = [j - below - len(block) for j in rest]
-            return first + _select(upper, shifted, n, st2["lo"], st2["hi"], bins, max_collect)
-        bucket = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
-        hist = sorted(inside.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect())
-        running, chosen = below, hist[-1]["b"]
-        for row in hist:
-            if running + row["c"] > k:
-                chosen = row["b"]
-                break
-            running += row["c"]
-        # Keep one neighbouring bin on each side so floating-point bin edges can never exclude the
-        # wanted values; the count below the new range is then taken exactly.
-        new_lo = max(lo, lo + (chosen - 1) * width)
-        new_hi = min(hi, lo + (chosen + 2) * width)
-        if (new_lo, new_hi) == (lo, hi):
-            block = sorted(r[0] for r in inside.collect())
-            return [block[j - below] for j in ks]
-        below = values.where(F.col("v") < F.lit(new_lo)).count()
-        lo, hi = new_lo, new_hi
+DIGIT = 16
 
 
-def _values(df: DataFrame, column: str) -> DataFrame:
-    return df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+def order_statistics(df: DataFrame, column: str, positions: Callable[[int], list[int]], by: str | None = None) -> dict:
+    """Values of the integer ``column`` at sorted positions (from 0), for each value of ``by``.
 
+    ``positions`` gets a group's number of non-null values and returns the wanted positions, each at
+    least 0 and below that number. The result maps every group (None without ``by``) to a list with a
+    value per position."""
+    group = F.col(by) if by else F.lit(None).cast("string")
+    rows = df.select(group.alias("g"), F.col(column).cast("long").alias("v")).where(F.col("v").isNotNull())
+    wanted: dict = {}  # (group, position) -> bits found so far and the position among rows that share them
+    for shift in range(64 - DIGIT, -1, -DIGIT):
+        upper = F.shiftright("v", shift)  # keeps the sign, so the first digit orders negative values, too
+        if shift == 64 - DIGIT:
+            inside = rows
+        else:
+            open_ = {(g, bits) for (g, _), (bits, _) in wanted.items()}
+            shared = [F.col("g").eqNullSafe(F.lit(g)) & (F.shiftright("v", shift + DIGIT) == bits) for g, bits in open_]
+            if not shared:
+                break
+            inside = rows.where(any_of(shared))
+        counts: dict = {}
+        for r in inside.groupBy("g", upper.alias("bits")).count().collect():
+            counts.setdefault((r["g"], None if shift == 64 - DIGIT else r["bits"] >> DIGIT), []).append((r["bits"], r["count"]))
+        if shift == 64 - DIGIT:
+            sizes = {g: sum(n for _, n in found) for (g, _), found in counts.items()}
+            wanted = {(g, k): (None, k) for g, n in sizes.items() for k in positions(n)}
+        for key, (bits, k) in wanted.items():
+            for digit, n in sorted(counts[key[0], bits]):
+                if k < n:
+                    wanted[key] = (digit, k)
+                    break
+                k -= n
+    found: dict = {}
+    for (g, _), (value, _) in sorted(wanted.items(), key=lambda x: x[0][1]):
+        found.setdefault(g, []).append(value)
+    return found
 
-def kth_smallest(df: DataFrame, column: str, k: int, bins: int = 1024, max_collect: int = 200_000):
-    """The k-th smallest (0-based) non-null value of numeric ``column``, exactly; None if out of range."""
-    values = _values(df, column)
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    if stats["n"] == 0 or not 0 <= k < stats["n"]:
-        return None
-    return _select(values, [k], stats["n"], stats["lo"], stats["hi"], bins, max_collect)[0]
 
+def any_of(conditions: list):
+    out = conditions[0]
+    for condition in conditions[1:]:
+        out = out | condition
+    return out
 
-def exact_median(df: DataFrame, column: str, bins: int = 1024, max_collect: int = 200_000) -> float | None:
-    """Exact median of the non-null values: the middle value, or the mean of the two middle values.
 
-    One statistics pass, then one selection that returns both middle positions."""
-    values = _values(df, column)
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    n = stats["n"]
-    if n == 0:
-        return None
-    ks = sorted({(n - 1) // 2, n // 2})
-    picked = _select(values, ks, n, stats["lo"], stats["hi"], bins, max_collect)
-    return (picked[0] + picked[-1]) / 2.0
+def middle_values(df: DataFrame, column: str) -> tuple[int, int] | None:
+    """The lower and upper middle value of an integer column (equal for an odd count); None without values."""
+    found = order_statistics(df, column, lambda n: sorted({(n - 1) // 2, n // 2})).get(None)
+    return (found[0], found[-1]) if found else None
 
 
 def approx_median(df: DataFrame, column: str, relative_error: float = 0.01) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from caudal.operators import model as m
 from caudal.operators import recurrence
+from caudal.operators.features import build_features
 from caudal.plans import training
-from caudal.sources.tables import load
+from caudal.sources.tables import load, upgrade_tickets
 
 
 def test_split_keeps_class_shares_and_is_deterministic(spark, sf_dir):
@@ -52,3 +54,52 @@ def test_saved_model_scores_alone_as_in_batch(spark, sf_dir):
     for r in alone:
         assert abs(r.probabilidade_reincidencia - batch[r.solicitacao_id]) < 1e-12
         assert r.score_prioridade == round(100 * r.probabilidade_reincidencia, 2)
+
+
+def made_up_tickets(spark, n=240):
+    """Tickets made up for the test, with dots, backticks and empty text among their categories."""
+    places = ["JD. AMERICA", "a`b", "", "CENTRO", None]
+    rows = [(str(i), f"acc{i % 40}", places[i % 5], "Tipo. 1" if i % 3 else "x.y`z", i * 11 % 97) for i in range(n)]
+    df = spark.createDataFrame(rows, "id string, matricula string, bairro string, tipo string, day int")
+    closed = F.timestamp_seconds(F.lit(1_640_995_200) + F.col("day") * 86_400)
+    df = df.withColumns({"data_encerramento": closed, "data_ultima_tramitacao": closed - F.expr("INTERVAL 3 HOURS"), "created_at": closed})
+    return upgrade_tickets(df.drop("day"))
+
+
+def test_category_values_with_dots_train_and_score(spark):
+    t = made_up_tickets(spark)
+    root = tempfile.mkdtemp(prefix="models-")
+    training.train_recurrence_model(t, root, trees=2, version="v1")
+    table, state = build_features(t)
+    assert "bairro_JD. AMERICA" in state.feature_columns and set(state.feature_columns) < set(table.columns)
+    assert training.score_tickets(t, root).count() == t.count()
+
+
+def test_new_ticket_joins_the_history(spark):
+    t = made_up_tickets(spark)
+    _, state = build_features(t)
+    new = t.where("id = '40'")
+    alone, _ = build_features(new, state=state, history=t.where("id <> '40'"))
+    batch, _ = build_features(t, state=state)
+    column = "dias_desde_ultimo_chamado"
+    assert alone.first()[column] == batch.where("id = '40'").first()[column] != 0
+
+
+def test_stored_rows_have_no_text(spark):
+    narrow = build_features(made_up_tickets(spark))[0]
+    assert not {"observacao", "logradouro", "especificacao"} & set(narrow.columns)
+
+
+def test_class_report_on_worked_counts(spark):
+    rows = [(0, 0)] * 6 + [(0, 1)] * 2 + [(1, 1)] * 1 + [(1, 0)] * 3
+    report = m.class_report(spark.createDataFrame(rows, f"{m.LABEL} int, predicao int")).orderBy("classe").collect()
+    assert [tuple(r) for r in report] == [(0, 6 / 9, 6 / 8, 2 * (6 / 9) * (6 / 8) / (6 / 9 + 6 / 8), 8, 9, 6), (1, 1 / 3, 1 / 4, 2 / 7, 4, 3, 1)]
+    none = m.class_report(spark.createDataFrame([(0, 0)], f"{m.LABEL} int, predicao int")).orderBy("classe").collect()
+    assert tuple(none[1]) == (1, 0.0, 0.0, 0.0, 0, 0, 0)
+
+
+def test_training_needs_rows_and_both_classes(spark):
+    with pytest.raises(ValueError, match="no tickets"):
+        training.holdout_predictions(made_up_tickets(spark).limit(0))
+    with pytest.raises(ValueError, match="single class"):
+        training.holdout_predictions(made_up_tickets(spark, 5))

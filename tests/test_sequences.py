@@ -6,7 +6,7 @@ import random
 from datetime import datetime, timedelta, timezone
 
 from caudal.functions.exprs import MICROS_PER_DAY, MICROS_PER_HOUR
-from caudal.operators.selection import exact_median, kth_smallest
+from caudal.operators.selection import middle_values, order_statistics
 from caudal.operators.sequence import count_in_lookback, neighbours
 
 
@@ -55,21 +55,17 @@ def test_lookback_counts_match_brute_force(spark):
 
 def test_selection_matches_sorting(spark):
     rng = random.Random(3)
-    values = [rng.choice([0.0, 10000.0, rng.uniform(0, 50)]) for _ in range(3000)] + [None] * 20
-    df = spark.createDataFrame([(v,) for v in values], "v double")
-    clean = sorted(v for v in values if v is not None)
-    for k in (0, 1, 1499, 2999):
-        assert kth_smallest(df, "v", k, bins=8, max_collect=50) == clean[k]
-    mid = (clean[(len(clean) - 1) // 2] + clean[len(clean) // 2]) / 2
-    assert exact_median(df, "v") == mid
+    # Values made up for the test: long runs of equal values, both signs, the whole range.
+    values = [rng.choice([0, 0, 36_000_000_000_000, rng.randint(-50, 50), rng.randint(-(2**63), 2**63 - 1)]) for _ in range(3000)]
+    rows = [(v, i % 3 or None) for i, v in enumerate(values)] + [(None, 1)] * 20
+    df = spark.createDataFrame(rows, "v long, g int")
+    assert order_statistics(df, "v", lambda n: [0, 1, n // 2, n - 1])[None] == [sorted(values)[k] for k in (0, 1, 1500, 2999)]
+    by_group = order_statistics(df, "v", lambda n: [n // 4], by="g")
+    assert by_group == {g: [sorted(v for v, h in rows if h == g and v is not None)[250]] for g in (None, 1, 2)}
 
 
-def test_median_narrowing_with_ties(spark):
-    import statistics
-
-    rng = random.Random(11)
-    for trial in range(4):
-        # Values made up for the test: clustered, tied and spread.
-        values = [float(rng.choice([rng.randint(0, 5), rng.uniform(0, 100), 42.0])) for _ in range(200 + trial)]
-        df = spark.createDataFrame([(v,) for v in values], "v double")
-        assert exact_median(df, "v", bins=4, max_collect=7) == statistics.median(values)
+def test_median_inside_a_long_run_of_equal_values(spark):
+    for values in ([5] * 700 + [9] * 700, [1, *[7] * 5000, 8], [3], [4, 10]):
+        df = spark.createDataFrame([(v,) for v in values], "v long")
+        assert middle_values(df, "v") == (sorted(values)[(len(values) - 1) // 2], sorted(values)[len(values) // 2])
+    assert middle_values(df.where("v is null"), "v") is None
