@@ -3,14 +3,15 @@
 The ticket history is aggregated once (per account and per street, for the fixed ``as_of``) and stored
 in the shared folder; each micro-batch joins its demands to those profiles. A micro-batch writes to its
 own epoch folder with overwrite, so a replayed epoch replaces its output instead of duplicating it, and
-deliveries whose ``batch_id`` an earlier epoch already triaged are skipped, so retries add nothing.
+deliveries whose ``batch_id`` an earlier epoch has seen are skipped, even if that delivery was broken or
+empty, so retries add nothing.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -29,12 +30,21 @@ def store_profiles(t: DataFrame, folder: str, as_of: datetime = DEFAULT_AS_OF) -
     return spark.read.parquet(f"{folder}/accounts"), spark.read.parquet(f"{folder}/streets")
 
 
-def _triaged_batches(spark: SparkSession, sink_path: str, epoch_id: int) -> DataFrame | None:
+ID_SLICE = 10_000
+
+
+def _new_deliveries(firsts: DataFrame, seen_path: str, epoch_id: int) -> DataFrame:
+    """Deliveries that no earlier epoch has seen, whatever became of them.
+
+    Seen ids are stored by ranges, and only the ranges that this micro-batch touches are read."""
+    spark = firsts.sparkSession
+    firsts = firsts.withColumn("id_range", F.expr(f"batch_id div {ID_SLICE}"))
+    ranges = [r[0] for r in firsts.select("id_range").distinct().collect()]
     try:
-        done = spark.read.parquet(sink_path)
-    except AnalysisException:
-        return None
-    return done.where(F.col("epoch") != F.lit(epoch_id)).select("batch_id").distinct()
+        seen = spark.read.parquet(seen_path).where(F.col("id_range").isin(ranges) & (F.col("epoch") != epoch_id))
+    except AnalysisException:  # nothing seen yet
+        return firsts
+    return firsts.join(seen.select("batch_id"), "batch_id", "left_anti")
 
 
 def triage_batch(
@@ -47,11 +57,11 @@ def triage_batch(
     as_of: datetime,
 ) -> None:
     """Triage one micro-batch of deliveries and write it idempotently under ``epoch=<epoch_id>``."""
-    spark = batch.sparkSession
-    firsts = first_deliveries(batch)
-    done = _triaged_batches(spark, sink_path, epoch_id)
-    if done is not None:
-        firsts = firsts.join(done, "batch_id", "left_anti")
+    seen_path = f"{sink_path}_seen"
+    firsts = _new_deliveries(first_deliveries(batch), seen_path, epoch_id)
+    ids = firsts.select("batch_id", "id_range")
+    ids.write.mode("overwrite").partitionBy("id_range").parquet(f"{seen_path}/epoch={epoch_id}")
+    firsts = firsts.drop("id_range")
     _, rejected = split_payloads(firsts)
     rejected.write.mode("overwrite").parquet(f"{rejected_path}/epoch={epoch_id}")
     out = triage_demands(read_demands(firsts), None, as_of, replies, profiles=profiles)
