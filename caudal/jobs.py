@@ -6,18 +6,24 @@ library's operators with their default parameters and select the published outpu
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from caudal.operators import hotspots as hotspot_ops
 from caudal.operators import features, incidents, lookup, model, recurrence, reports, selection, text, triage
 from caudal.plans import briefs, training
 from caudal.plans import triage as triage_plan
-from caudal.sources import demands, exports
-from caudal.session import shared_dir
+from caudal.sources import demands, exports, sinks
+from caudal.session import results_dir, shared_dir
 from caudal.sources.tables import load
 
 
+log = logging.getLogger(__name__)
+
+
 def _tickets(spark: SparkSession, root: str, heavy: bool = False) -> DataFrame:
     """The ticket table; ``heavy`` jobs (text tagging, features, models) spread a narrow scan first."""
     return load(spark, root, "tickets", spread_rows=heavy)
@@ -305,7 +311,13 @@ def attach_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def triage_demands(spark: SparkSession, root: str) -> DataFrame:
-    return triage_plan.triage_demands(_demands(spark, root), _tickets(spark, root), replies=_replies(spark, root))
+    """Triage all demands, and add those not triaged before to the lasting triage table."""
+    found = triage_plan.triage_demands(_demands(spark, root), _tickets(spark, root), replies=_replies(spark, root))
+    path = shared_dir(spark, "triage")
+    found.write.parquet(path)
+    found = spark.read.schema(found.schema).parquet(path)
+    sinks.append_new(found, f"{results_dir(spark, root)}/triage", ["batch_id", "pos"])
+    return found
 
 
 # Features -------------------------------------------------------------------------------------------
@@ -388,12 +400,12 @@ def one_hot_features(spark: SparkSession, root: str) -> DataFrame:
     levels = features.fit_capped_levels(x, features.CAPPED, 30)
     dummies = features.fit_one_hot_levels(levels)
     out = features.one_hot(features.cap_categories(x, levels), dummies)
-    return out.select("id", *[f"{c}_{v}" for c, vals in dummies.items() for v in vals])
+    return out.select("id", *[features.quoted(f"{c}_{v}") for c, vals in dummies.items() for v in vals])
 
 
 def model_feature_table(spark: SparkSession, root: str) -> DataFrame:
     table, state = features.build_features(_tickets(spark, root, heavy=True))
-    return table.select("id", *state.feature_columns)
+    return table.select("id", *map(features.quoted, state.feature_columns))
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
@@ -428,34 +440,34 @@ def evaluate_model(spark: SparkSession, root: str) -> DataFrame:
     return model.evaluate(preds, total, len(state.feature_columns))
 
 
+def class_report(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall and F1 of the recurrence model for each class."""
+    return model.class_report(_holdout(spark, root, "gradient_boosting")[1])
+
+
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     fitted, _, state, _ = _holdout(spark, root, "gradient_boosting")
     return model.feature_importance(fitted, state.feature_columns, 15)
 
 
-_MODEL_ROOTS: dict = {}
-
-
 def train_recurrence_model(spark: SparkSession, root: str) -> DataFrame:
-    """Retrain into a new model folder under the shared checkpoint folder and record the metrics."""
-    models = shared_dir(spark, "models")
-    training.train_recurrence_model(
-        _tickets(spark, root, heavy=True), models, trees=TRAINING_TREES, metrics_path=f"{models}/model_metrics"
+    """Retrain, keep the model as the latest version and append its metrics to the lasting table."""
+    kept = results_dir(spark, root)
+    return training.train_recurrence_model(
+        _tickets(spark, root, heavy=True), f"{kept}/models", trees=TRAINING_TREES, metrics_path=f"{kept}/model_metrics"
     )
-    _MODEL_ROOTS[(id(spark), root)] = models
-    return spark.read.parquet(f"{models}/model_metrics")
 
 
 def score_tickets(spark: SparkSession, root: str) -> DataFrame:
-    """Score every ticket with the latest model version against all tickets, training one first when
-    this session has none for these tables."""
+    """Score every ticket with the latest stored model against all tickets and add the scores to the
+    lasting log. A model is trained first only if none was ever stored."""
+    models = f"{results_dir(spark, root)}/models"
+    try:
+        model.latest_version(spark, models)
+    except AnalysisException:
+        train_recurrence_model(spark, root)
     t = _tickets(spark, root, heavy=True)
-    models = _MODEL_ROOTS.get((id(spark), root))
-    if models is None:
-        models = shared_dir(spark, "models")
-        training.train_recurrence_model(t, models, trees=TRAINING_TREES)
-        _MODEL_ROOTS[(id(spark), root)] = models
-    return training.score_tickets(t, models, history=t, log_path=f"{models}/prediction_log")
+    return training.score_tickets(t, models, history=t, log_path=f"{results_dir(spark, root)}/prediction_log")
 
 
 # Loading --------------------------------------------------------------------------------------------
@@ -465,7 +477,8 @@ def load_ticket_exports(spark: SparkSession, root: str) -> DataFrame:
     """Load the export rows into a new ticket table in the shared folder and return what was stored."""
     target = shared_dir(spark, "tickets")
     tickets, rejects = exports.load_exports(load(spark, root, "ticket_exports", spread_rows=True))
-    exports.write_tickets(tickets, f"{target}/tickets")
+    rows = exports.write_tickets(tickets, f"{target}/tickets")
+    log.info("loaded %d tickets into %s", rows, target)
     exports.write_rejects(rejects, f"{target}/rejects", target.rsplit("/", 1)[-1])
     return spark.read.parquet(f"{target}/tickets")
 
@@ -478,14 +491,13 @@ def export_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def operations_brief(spark: SparkSession, root: str) -> DataFrame:
-    """The operations brief, also appended as an active insight to an insight table in the shared folder."""
+    """The operations brief, also added as an active insight to the lasting insight table."""
     brief = briefs.operations_brief(_tickets(spark, root, heavy=True), load(spark, root, "prediction_log"))
-    stored = shared_dir(spark, "briefs")
-    brief.write.parquet(f"{stored}/operations_brief")
-    saved = spark.read.parquet(f"{stored}/operations_brief")
-    briefs.brief_as_insight(saved, "operations_brief", "Brief operacional").write.mode("append").parquet(
-        f"{stored}/insight_log"
-    )
+    path = shared_dir(spark, "brief")
+    brief.write.parquet(path)
+    saved = spark.read.parquet(path)
+    insight = briefs.brief_as_insight(saved, "operations_brief", "Brief operacional")
+    insight.write.mode("append").parquet(f"{results_dir(spark, root)}/insight_log")
     return saved
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -30,20 +30,33 @@ def build_session(master: str | None = None, app: str = "caudal", conf: dict | N
     return builder.getOrCreate()
 
 
-def shared_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the cluster's shared checkpoint folder for this run's tables.
+def _base_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder, from ``spark.checkpoint.dir``.
 
-    The folder comes from ``spark.checkpoint.dir``. When that is unset and Spark runs in local mode
-    (tests, a laptop), a new local folder is made and registered as the checkpoint folder. On a cluster
-    an unset setting is an error: a machine-local folder would not survive the loss of an executor.
-    """
+    When that is unset and Spark runs in local mode (tests, a laptop), a new local folder is made and
+    registered as the checkpoint folder. On a cluster an unset setting is an error: a machine-local
+    folder would not survive the loss of an executor."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="caudal-")
         spark.sparkContext.setCheckpointDir(base)
-    return os.path.join(base.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
+    return base.rstrip("/")
+
+
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """A fresh sub-folder of the shared folder for this run's tables."""
+    return f"{_base_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def results_dir(spark: SparkSession, root: str) -> str:
+    """The folder that keeps models, metrics, scores, insights and triage results from run to run.
+
+    It is what ``spark.caudal.results.dir`` says, else a folder for the tables in ``root`` within the
+    shared folder, so later sessions on the same tables find it again."""
+    own = spark.conf.get("spark.caudal.results.dir", None)
+    return own.rstrip("/") if own else f"{_base_dir(spark)}/results-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

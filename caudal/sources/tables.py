@@ -52,23 +52,18 @@ def read_table(
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores (a small file, or one
-    large Parquet row group) over all cores; a no-op for scans that are already wide enough.
-
-    Planning the scan lists files but reads no data."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD view (remote clients) keep the scan as planned
-        return df
-    return df.repartition(cores) if partitions < cores else df
+    """Deal a table to as many partitions as the setting ``spark.caudal.scan.partitions`` says, before
+    heavy per-row work. Without it the scan stays as planned, which suits tables of many files; a small
+    table in one row group would be read and worked on by a single task."""
+    partitions = df.sparkSession.conf.get("spark.caudal.scan.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def load(
     spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None, spread_rows: bool = False
 ) -> DataFrame:
-    """Read table ``name`` from the folder ``root``; with ``spread_rows``, spread a narrow scan over all
-    cores (worth it before heavy per-row work such as text tagging, not before a cheap aggregation)."""
+    """Read table ``name`` from the folder ``root``; with ``spread_rows``, as ``spread`` says (worth it
+    before heavy per-row work such as text tagging, not before a cheap aggregation)."""
     df = read_table(spark, table_path(root, name), columns)
     return spread(df) if spread_rows else df
 
