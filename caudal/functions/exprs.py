@@ -133,21 +133,20 @@ def mean_hours(places: int = 2, t_end: str = "data_encerramento", t_step: str =
     depend on summation order; null when no row has both times.
     """
     diff = (micros(t_end) - micros(t_step)).cast("decimal(38,0)")
-    denominator = F.count(diff).cast("decimal(38,0)") * F.lit(MICROS_PER_HOUR).cast("decimal(38,0)")
-    return F.round(F.try_divide(F.sum(diff), denominator), places).cast("double")
+    return ratio_half_up(F.sum(diff), F.count(diff) * F.lit(MICROS_PER_HOUR), places)
 
 
 def ratio_half_up(num: Column, den: Column, places: int = 1) -> Column:
-    """num / den rounded half-up to ``places``, exactly, for integer num >= 0 and den > 0.
+    """num / den rounded half-up (away from zero) to ``places``, exactly, for integers and den >= 0.
 
-    Integer arithmetic floor((2 * 10^p * num + den) / (2 * den)) / 10^p avoids the binary
-    representation errors that make doubles round 0.15 down; null when den is 0 or null.
+    Whole division of 2 * 10^p * |num| + den by 2 * den rounds once, where a decimal quotient would be
+    rounded before; null when den is 0 or null.
     """
     scale = 10**places
     n = num.cast("decimal(38,0)")
-    d = den.cast("decimal(38,0)")
-    q = F.floor(F.try_divide(n * F.lit(2 * scale) + d, d * F.lit(2)))
-    return (q / F.lit(float(scale))).cast("double")
+    d = F.nullif(den.cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
+    q = F.call_function("div", F.abs(n) * F.lit(2 * scale) + d, d * F.lit(2))
+    return (F.when(n < 0, -q).otherwise(q) / F.lit(float(scale))).cast("double")
 
 
 def percent(part: Column, whole: Column, places: int = 1) -> Column:
