@@ -93,7 +93,8 @@ def test_stored_rows_have_no_text(spark):
 def test_class_report_on_worked_counts(spark):
     rows = [(0, 0)] * 6 + [(0, 1)] * 2 + [(1, 1)] * 1 + [(1, 0)] * 3
     report = m.class_report(spark.createDataFrame(rows, f"{m.LABEL} int, predicao int")).orderBy("classe").collect()
-    assert [tuple(r) for r in report] == [(0, 6 / 9, 6 / 8, 2 * (6 / 9) * (6 / 8) / (6 / 9 + 6 / 8), 8, 9, 6), (1, 1 / 3, 1 / 4, 2 / 7, 4, 3, 1)]
+    assert tuple(report[0]) == pytest.approx((0, 6 / 9, 6 / 8, 12 / 17, 8, 9, 6))
+    assert tuple(report[1]) == pytest.approx((1, 1 / 3, 1 / 4, 2 / 7, 4, 3, 1))
     none = m.class_report(spark.createDataFrame([(0, 0)], f"{m.LABEL} int, predicao int")).orderBy("classe").collect()
     assert tuple(none[1]) == (1, 0.0, 0.0, 0.0, 0, 0, 0)
 
