@@ -18,7 +18,7 @@ from caudal.plans import briefs, training
 from caudal.plans import triage as triage_plan
 from caudal.sources import demands, exports, sinks
 from caudal.session import results_dir, shared_dir
-from caudal.sources.tables import load
+from caudal.sources.tables import TICKET_COLUMNS, load
 
 
 log = logging.getLogger(__name__)
@@ -179,6 +179,18 @@ def category_mix(spark: SparkSession, root: str) -> DataFrame:
     return text.category_mix(_tickets(spark, root, heavy=True))
 
 
+def text_summary_latest(spark: SparkSession, root: str, newest: int | None = None) -> DataFrame:
+    """Summary of the notes of all tickets, or of the ``newest`` ones."""
+    return text.text_summary(_tickets(spark, root, heavy=True), newest)
+
+
+def current_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Write the newest state of every work order as a ticket table that the reports can read."""
+    path = shared_dir(spark, "current-tickets")
+    lookup.current_tickets(_tickets(spark, root)).select(*TICKET_COLUMNS, "cargas", "primeira_carga").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def text_summary(spark: SparkSession, root: str) -> DataFrame:
     return text.text_summary(_tickets(spark, root, heavy=True))
 

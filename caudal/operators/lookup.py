@@ -53,6 +53,21 @@ def recent_tickets(
     return t.where(F.col(time_col) >= ts_literal(as_of - timedelta(hours=hours)))
 
 
+def current_tickets(t: DataFrame) -> DataFrame:
+    """One row per work order (``ss``, ``os_numero``): its newest loaded row, ties to the smaller id, with
+    the number of rows it stands for (``cargas``) and their earliest load time (``primeira_carga``).
+
+    Rows without either number cannot be matched and stay. Only keys are grouped; the chosen rows are
+    then looked up by id, so a work order loaded very often moves no more than one row."""
+    matched = (F.length("ss") > 0) & (F.length("os_numero") > 0)
+    own = F.when(F.coalesce(matched, F.lit(False)), F.lit("")).otherwise(F.col("id"))
+    newest = F.min(F.struct((-F.unix_micros("created_at")).alias("age"), "id"))
+    orders = t.groupBy("ss", "os_numero", own.alias("_own")).agg(
+        newest["id"].alias("id"), F.count(F.lit(1)).alias("cargas"), F.min("created_at").alias("primeira_carga")
+    )
+    return t.drop("cargas", "primeira_carga").join(orders.select("id", "cargas", "primeira_carga"), "id")
+
+
 def latest(
     df: DataFrame,
     by: str,
@@ -165,3 +180,11 @@ WHERE ativo ORDER BY created_at DESC, id ASC LIMIT 10
 LATEST_MODEL_METRICS_SQL = """
 SELECT * FROM model_metrics ORDER BY training_date DESC, modelo_versao ASC LIMIT 10
 """
+
+CURRENT_TICKETS_SQL = """
+WITH keyed AS (
+  SELECT *, CASE WHEN ss <> '' AND os_numero <> '' THEN '' ELSE id END AS own FROM tickets)
+SELECT * EXCLUDE (own), count(*) OVER w AS cargas, min(created_at) OVER w AS primeira_carga FROM keyed
+WINDOW w AS (PARTITION BY ss, os_numero, own)
+QUALIFY row_number() OVER (PARTITION BY ss, os_numero, own ORDER BY created_at DESC, id) = 1
+"""

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from caudal.functions.exprs import mean_hours
-from caudal.operators import incidents
+from caudal.operators import incidents, lookup, text
 from caudal.plans import briefs
 from caudal.session import results_dir, shared_dir
 from caudal.sources.sinks import append_new
@@ -56,3 +56,18 @@ def test_retry_of_a_broken_or_empty_delivery_adds_nothing(spark):
         stream = spark.readStream.schema(schema).parquet(f"{base}/source")
         start_triage_stream(stream, profiles, f"{base}/triage", f"{base}/checkpoint").awaitTermination()
     assert sorted(r.batch_id for r in spark.read.parquet(f"{base}/triage").select(F.col("batch_id")).collect()) == [3, 4]
+
+
+def test_current_ticket_is_the_newest_load(spark):
+    day = lambda n: AT + timedelta(days=n)
+    rows = [("a", "1", "1", day(0)), ("c", "1", "1", day(2)), ("b", "1", "1", day(2)), ("d", "1", "2", day(1)), ("e", "1", None, day(1)), ("f", "1", None, day(1)), ("g", "", "", day(1))]
+    t = upgrade_tickets(spark.createDataFrame(rows, "id string, ss string, os_numero string, created_at timestamp"))
+    current = lookup.current_tickets(t)
+    assert {r.id: r.cargas for r in current.collect()} == {"b": 3, "d": 1, "e": 1, "f": 1, "g": 1}
+    assert {r.id for r in lookup.current_tickets(current).collect()} == {"b", "d", "e", "f", "g"}
+
+
+def test_newest_notes_are_taken_before_empty_ones_go(spark):
+    rows = [(str(i), note, AT + timedelta(days=i)) for i, note in enumerate(["old", "kept", "", None, " "])]
+    t = upgrade_tickets(spark.createDataFrame(rows, "id string, observacao string, created_at timestamp"))
+    assert [text.text_summary(t, n).first().total_analisadas for n in (None, 2, 3)] == [3, 1, 2]
