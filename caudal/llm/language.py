@@ -29,7 +29,7 @@ def symbols() -> np.ndarray:
 
     Lower-case letters take symbols in turn, so those of one alphabet differ."""
     table = np.zeros(0x110000, np.uint8)
-    for code in range(0x30000):
+    for code in range(len(table)):
         if (letter := chr(code)).isalpha():
             table[code] = 1 + ord(letter.lower()[0]) % (SYMBOLS - 1)
     return table

@@ -117,6 +117,17 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.size("vector") == (size["size"] if size else 0))
 
 
+def sizes(placed: DataFrame) -> dict[int, int]:
+    """Number of rows in each part."""
+    return {r["part"]: r["count"] for r in placed.groupBy("part").count().collect()}
+
+
+def enough_parts(counts: list[int], k: int) -> int:
+    """How many parts a query must visit to meet ``k`` rows beside its own, whichever parts they are."""
+    met = np.cumsum(np.sort(counts))
+    return min(len(counts), int(np.searchsorted(met, k, "right")) + 1)
+
+
 def best(queries: pa.Table, rows: pa.Table, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For every query id the k best rows other than its own, and their scores; ties to smaller ids.
 
@@ -159,14 +170,15 @@ def search(
     sample = matrix(rows.select("vector").sample(min(1.0, sample_rows / total), seed=1).limit(2 * sample_rows).toArrow()["vector"])
     router = learn_router(sample if len(sample) else matrix(rows.select("vector").limit(1).toArrow()["vector"]), depth, k, recall)
     placed = stored(rows.withColumn("part", router.likeliest("vector", 1)[0]), "placed")
-    sent = stored(asked.withColumn("part", F.explode(router.likeliest("vector", router.probes))), "sent")
+    rows_in = sizes(placed)
+    probes = max(router.probes, enough_parts([rows_in.get(p, 0) for p in range(router.weights.shape[1])], k))
+    sent = stored(asked.withColumn("part", F.explode(router.likeliest("vector", probes))), "sent")
 
-    def cut(table: DataFrame) -> Column:
-        """Number of blocks of each part, from the table's own counts."""
-        counts = {r["part"]: -(-r["count"] // block_rows) for r in table.groupBy("part").count().collect()}
-        return F.coalesce(*[F.when(F.col("part") == p, n) for p, n in counts.items() if n > 1], F.lit(1))
+    def cut(counts: dict[int, int]) -> Column:
+        """Number of blocks of each part."""
+        return F.coalesce(*[F.when(F.col("part") == p, -(-n // block_rows)) for p, n in counts.items() if n > block_rows], F.lit(1))
 
-    row_blocks, query_blocks = cut(placed), cut(sent)
+    row_blocks, query_blocks = cut(rows_in), cut(sizes(sent))
     every = lambda blocks: F.explode(F.sequence(F.lit(0), blocks - 1))
     own = lambda blocks: F.pmod(F.xxhash64("id"), blocks).cast("int")
     placed = placed.withColumn("a", own(row_blocks)).withColumn("b", every(query_blocks))

@@ -42,3 +42,13 @@ def test_few_and_no_rows(spark):
     rows = neighbours.search(df, df.where("vec_id = 0")).collect()
     assert [(r.rank, r.vec_id) for r in sorted(rows, key=lambda r: r.rank)] == [(1, 1), (2, 2), (3, 3), (4, 4)]
     assert neighbours.search(df.limit(0), df).count() == 0
+
+
+def test_small_parts_still_give_k_rows(spark):
+    rng = np.random.default_rng(5)
+    far = np.where(np.arange(400) % 50 == 0, -1.0, 1.0)  # 8 vectors point the other way
+    points = 0.1 * rng.standard_normal((400, 8)) + far[:, None]
+    df = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(points)], SCHEMA)
+    found = neighbours.search(df, df.where("vec_id % 20 = 0"), k=20).groupBy("query_id").count().collect()
+    assert len(found) == 20 and all(r["count"] == 20 for r in found)
+    assert neighbours.enough_parts([10, 30, 5, 0], 20) == 4 and neighbours.enough_parts([50, 30, 40], 20) == 1
