@@ -136,6 +136,18 @@ def mean_hours(places: int = 2, t_end: str = "data_encerramento", t_step: str =
     return ratio_half_up(F.sum(diff), F.count(diff) * F.lit(MICROS_PER_HOUR), places)
 
 
+def plausible_micros(most_hours: int = 10_000) -> Column:
+    """Microseconds from the last workflow step to closing where they lie strictly between 0 and
+    ``most_hours`` hours, else null."""
+    spent = micros("data_encerramento") - micros("data_ultima_tramitacao")
+    return F.when((spent > 0) & (spent < F.lit(most_hours * MICROS_PER_HOUR)), spent)
+
+
+def mean_micros_as_hours(total: Column, count: Column) -> Column:
+    """Unrounded mean in hours from summed microseconds and their number; null without any."""
+    return F.try_divide(total.cast("double"), count * F.lit(float(MICROS_PER_HOUR)))
+
+
 def ratio_half_up(num: Column, den: Column, places: int = 1) -> Column:
     """num / den rounded half-up (away from zero) to ``places``, exactly, for integers and den >= 0.
 

@@ -7,18 +7,20 @@ library's operators with their default parameters and select the published outpu
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from caudal.functions.exprs import ts_literal
 from caudal.operators import hotspots as hotspot_ops
-from caudal.operators import features, incidents, lookup, model, recurrence, reports, selection, text, triage
+from caudal.operators import alerts, features, forecast, incidents, lookup, model, monitoring, recurrence, reports, selection, teams, text, triage
 from caudal.plans import briefs, training
 from caudal.plans import triage as triage_plan
 from caudal.sources import demands, exports, sinks
 from caudal.session import results_dir, shared_dir
-from caudal.sources.tables import TICKET_COLUMNS, load
+from caudal.sources.tables import TICKET_COLUMNS, load, table_state
 
 
 log = logging.getLogger(__name__)
@@ -332,6 +334,21 @@ def triage_demands(spark: SparkSession, root: str) -> DataFrame:
     return found
 
 
+def operational_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Locations with repeated recent tickets, for the engineers' alert sheet."""
+    return alerts.operational_alerts(_tickets(spark, root), load(spark, root, "prediction_log"))
+
+
+def volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets per sector in the next 30 days, beside forecasts of 12 past periods."""
+    return forecast.volume_forecast(_tickets(spark, root))
+
+
+def team_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """How fast each operating unit closes tickets, and how long its repairs hold."""
+    return teams.team_efficiency(_tickets(spark, root))
+
+
 # Features -------------------------------------------------------------------------------------------
 
 
@@ -432,8 +449,8 @@ _HOLDOUT: dict = {}
 
 
 def _holdout(spark: SparkSession, root: str, model_type: str):
-    """One hold-out fit per (session, tables, model type), shared by the model reports of a session."""
-    key = (id(spark), root, model_type, TRAINING_TREES)
+    """One hold-out fit per session, state of the ticket files and model type, shared by the model reports."""
+    key = (id(spark), root, model_type, TRAINING_TREES, table_state(spark, root, "tickets"))
     if key not in _HOLDOUT:
         _HOLDOUT[key] = training.holdout_predictions(_tickets(spark, root, heavy=True), model_type, TRAINING_TREES)
     return _HOLDOUT[key]
@@ -462,24 +479,52 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return model.feature_importance(fitted, state.feature_columns, 15)
 
 
-def train_recurrence_model(spark: SparkSession, root: str) -> DataFrame:
+def train_recurrence_model(spark: SparkSession, root: str, at: datetime | None = None) -> DataFrame:
     """Retrain, keep the model as the latest version and append its metrics to the lasting table."""
     kept = results_dir(spark, root)
     return training.train_recurrence_model(
-        _tickets(spark, root, heavy=True), f"{kept}/models", trees=TRAINING_TREES, metrics_path=f"{kept}/model_metrics"
+        _tickets(spark, root, heavy=True), f"{kept}/models", trees=TRAINING_TREES, metrics_path=f"{kept}/model_metrics", at=at
     )
 
 
-def score_tickets(spark: SparkSession, root: str) -> DataFrame:
-    """Score every ticket with the latest stored model against all tickets and add the scores to the
-    lasting log. A model is trained first only if none was ever stored."""
+def train_resolution_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train as for tickets that name no accounts: on whether they get resolved. Returns the held-out
+    predictions; the model is kept apart from the recurrence models, and its metrics with theirs."""
+    kept = results_dir(spark, root)
+    t = _tickets(spark, root, heavy=True).drop("matricula")
+    _, found = training.train_and_keep(t, f"{kept}/resolution_models", trees=TRAINING_TREES, metrics_path=f"{kept}/model_metrics")
+    return found.select("id", model.RESOLVED, "probabilidade", "predicao", *training.judged(F.col("probabilidade"), model.RESOLVED))
+
+
+def _stored_models(spark: SparkSession, root: str) -> str:
+    """The folder of recurrence models; a first one is trained only if none was ever stored."""
     models = f"{results_dir(spark, root)}/models"
     try:
         model.latest_version(spark, models)
     except AnalysisException:
         train_recurrence_model(spark, root)
-    t = _tickets(spark, root, heavy=True)
-    return training.score_tickets(t, models, history=t, log_path=f"{results_dir(spark, root)}/prediction_log")
+    return models
+
+
+def score_tickets(spark: SparkSession, root: str, at: datetime | None = None) -> DataFrame:
+    """Score every ticket with the latest stored model against all tickets and add the scores to the
+    lasting log."""
+    models, t = _stored_models(spark, root), _tickets(spark, root, heavy=True)
+    return training.score_tickets(t, models, history=t, log_path=f"{results_dir(spark, root)}/prediction_log", at=at)
+
+
+def score_single_ticket(spark: SparkSession, root: str, ticket: DataFrame | None = None) -> DataFrame:
+    """Score one ticket alone, by default the newest stored one, beside its score among all tickets."""
+    models, t = _stored_models(spark, root), _tickets(spark, root, heavy=True)
+    if ticket is None:
+        newest = t.orderBy(F.desc("created_at"), "id").select("id").first()["id"]
+        ticket = t.where(F.col("id") == F.lit(newest))
+    return training.score_single_ticket(ticket, t, models)
+
+
+def prediction_monitoring(spark: SparkSession, root: str) -> DataFrame:
+    """How well stored predictions matched what happened, by month of scoring."""
+    return monitoring.prediction_monitoring(load(spark, root, "prediction_log"), _tickets(spark, root))
 
 
 # Loading --------------------------------------------------------------------------------------------
@@ -502,13 +547,13 @@ def export_rejects(spark: SparkSession, root: str) -> DataFrame:
 # Briefs ---------------------------------------------------------------------------------------------
 
 
-def operations_brief(spark: SparkSession, root: str) -> DataFrame:
+def operations_brief(spark: SparkSession, root: str, at: datetime | None = None) -> DataFrame:
     """The operations brief, also added as an active insight to the lasting insight table."""
     brief = briefs.operations_brief(_tickets(spark, root, heavy=True), load(spark, root, "prediction_log"))
     path = shared_dir(spark, "brief")
     brief.write.parquet(path)
     saved = spark.read.parquet(path)
-    insight = briefs.brief_as_insight(saved, "operations_brief", "Brief operacional")
+    insight = briefs.brief_as_insight(saved, "operations_brief", "Brief operacional", at)
     insight.write.mode("append").parquet(f"{results_dir(spark, root)}/insight_log")
     return saved
 
@@ -524,3 +569,57 @@ def status_brief(spark: SparkSession, root: str) -> DataFrame:
 def incident_counts(spark: SparkSession, root: str) -> DataFrame:
     """Side output of the incident feed: incidents per severity."""
     return incidents.incident_counts(incidents.network_incidents(_tickets(spark, root)))
+
+
+# Scheduled runs -------------------------------------------------------------------------------------
+
+RETRAIN_AFTER = timedelta(days=7)
+LASTING_TABLES = {"metricas": "model_metrics", "predicoes": "prediction_log", "triagem": "triage", "insights": "insight_log"}
+
+
+def _lasting_rows(spark: SparkSession, kept: str) -> dict[str, int]:
+    """Number of rows of every lasting table; one that does not exist yet has none."""
+    rows = {}
+    for name, folder in LASTING_TABLES.items():
+        try:
+            rows[name] = spark.read.parquet(f"{kept}/{folder}").count()
+        except AnalysisException:
+            rows[name] = 0
+    return rows
+
+
+def retraining_due(spark: SparkSession, root: str, at: datetime) -> bool:
+    """Whether no stored model was trained within the week before ``at``."""
+    try:
+        runs = spark.read.parquet(f"{results_dir(spark, root)}/model_metrics")
+    except AnalysisException:
+        return True
+    return runs.where(F.col("training_date") > ts_literal(at - RETRAIN_AFTER)).isEmpty()
+
+
+def refresh(spark: SparkSession, root: str, at: datetime) -> list[tuple[datetime, str, int, int]]:
+    """One scheduled run: retrain if a week has passed, score all tickets, triage deliveries, save a brief.
+
+    Everything is added to the lasting tables with the run's time. Returns for each of them the time, its
+    name, the rows the run added and those it has now."""
+    kept = results_dir(spark, root)
+    before = _lasting_rows(spark, kept)
+    if retraining_due(spark, root, at):
+        train_recurrence_model(spark, root, at)
+    score_tickets(spark, root, at)
+    triage_demands(spark, root)
+    operations_brief(spark, root, at)
+    return [(at, name, rows - before[name], rows) for name, rows in _lasting_rows(spark, kept).items()]
+
+
+def scheduled_refresh(
+    spark: SparkSession, root: str,
+    runs: tuple[datetime, ...] = (datetime(2025, 1, 6, 3, tzinfo=timezone.utc), datetime(2025, 1, 6, 9, tzinfo=timezone.utc)),
+) -> DataFrame:
+    """Scheduled runs one after the other on a new results folder, each in a session of its own."""
+    store, found = shared_dir(spark, "scheduled"), []
+    for at in runs:
+        session = spark.newSession()
+        session.conf.set("spark.caudal.results.dir", store)
+        found += refresh(session, root, at)
+    return spark.createDataFrame(found, "execucao timestamp, tabela string, linhas_novas long, total long")

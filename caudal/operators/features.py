@@ -209,6 +209,12 @@ BASE_FEATURES = [
 ]
 
 
+# Features that say nothing where tickets name no account.
+ACCOUNT_FEATURES = {
+    "count_reincidencia_matricula_90d", "dias_desde_ultimo_chamado", "flag_reparo_paliativo", "frequencia_matricula",
+    "resolucao_x_reincidencia", "score_risco_local",
+}
+
 # Numeric columns of a single ticket, known before any join.
 NUMBERS = [
     "data_encerramento", "tempo_resolucao_horas", "dia_da_semana", "mes_do_ano", "hora_encerramento",
@@ -238,7 +244,11 @@ def build_features(
 
     With ``state`` None the fitted steps learn from ``t``; otherwise the given state is applied, so a
     ticket gets the same features alone or in a batch. ``history`` supplies the account sequences.
+    Tickets without an account column get no features that need one.
     """
+    usable = [c for c in BASE_FEATURES if "matricula" in t.columns or c not in ACCOUNT_FEATURES]
+    if "matricula" not in t.columns:
+        t = t.withColumn("matricula", F.lit(None).cast("string"))
     fitting = state is None
     state = state or FeatureState()
     raw = t.withColumns({"_raw_tipo": F.col("tipo"), "_raw_especificacao": F.col("especificacao")})
@@ -270,7 +280,7 @@ def build_features(
     x = cap_categories(x, state.capped_levels)
     x = one_hot(x, state.dummy_levels)
     dummies = [f"{c}_{v}" for c, vals in state.dummy_levels.items() for v in vals]
-    candidates = BASE_FEATURES + dummies
+    candidates = usable + dummies
     x = x.select("id", "is_reincidencia_30d", "is_resolved", *[F.coalesce(quoted(c), F.lit(0)).alias(c) for c in candidates])
     if fitting:
         state.feature_columns = non_constant(x, candidates)

@@ -8,6 +8,7 @@ a small per-(key, slice) summary whose size is bounded by the number of slices,
 * ``neighbours``: the previous and next row of each row in (time, tie) order within its key.
 * ``count_in_lookback``: how many rows of the same key fall in a time range before each row,
   computed from exact prefix counts C(x) = #rows with time <= x, so no range window spans a key.
+* ``first_at_or_after``: the earliest time of the same key at least so much later than each row.
 """
 
 from __future__ import annotations
@@ -110,3 +111,24 @@ def count_in_lookback(
         ).cast("long").alias(out)
     )
     return df.join(counts, df[row_id].cast("string") == counts["_id"], "left").drop("_id")
+
+
+def first_at_or_after(
+    df: DataFrame, key: str, us: str, later: int, out: str, slice_micros: int = LOOKBACK_SLICE_MICROS
+) -> DataFrame:
+    """Adds ``out``: the smallest ``us`` (epoch microseconds) of the same key that is at least ``later``
+    above the row's own, null if there is none. ``key`` and ``us`` must not be null.
+
+    Every row looks from ``us + later`` on: first within that time slice, then at the first time of the
+    next slice that has any."""
+    rows = df.select(F.struct(*df.columns).alias("_row"), F.col(key).alias("_k"), (F.col(us) + later).alias("_x"), F.lit(None).cast("long").alias("_ev"))
+    events = df.select(F.lit(None).cast(rows.schema["_row"].dataType).alias("_row"), F.col(key).alias("_k"), F.col(us).alias("_x"), F.col(us).alias("_ev"))
+    points = rows.unionByName(events).withColumn("_s", _slice_of(F.col("_x"), slice_micros))
+    # Latest first, so a running minimum sees what lies ahead; events come before rows at one instant.
+    ahead = Window.partitionBy("_k", "_s").orderBy(F.col("_x").desc(), F.col("_ev").desc_nulls_last())
+    points = points.withColumn("_in", F.min("_ev").over(ahead.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    firsts = points.groupBy("_k", "_s").agg(F.min("_ev").alias("_first"))
+    next_slices = Window.partitionBy("_k").orderBy(F.col("_s").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = firsts.select("_k", "_s", F.min("_first").over(next_slices).alias("_next"))
+    found = points.where(F.col("_row").isNotNull()).join(firsts, ["_k", "_s"])
+    return found.select("_row.*", F.coalesce("_in", "_next").alias(out))

@@ -68,6 +68,12 @@ def load(
     return spread(df) if spread_rows else df
 
 
+def table_state(spark: SparkSession, root: str, name: str) -> tuple:
+    """Number and digest of a table's files, from their paths, sizes and times; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(root, name))
+    return tuple(files.agg(F.count("path"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def tickets(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "tickets")
 
