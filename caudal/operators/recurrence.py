@@ -96,7 +96,7 @@ def account_gaps(t: DataFrame) -> DataFrame:
     )
 
 
-def chronic_candidates(t: DataFrame, min_tickets: int = 3, limit: int | None = None) -> DataFrame:
+def chronic_candidates(t: DataFrame, min_tickets: int = 3) -> DataFrame:
     """Valid accounts with at least ``min_tickets`` tickets (dated or not), with closing-time gaps.
 
     ``intervalo_medio_dias``: mean gap to 1 place, 999 without gaps; ``menor_intervalo_dias``: minimum
@@ -115,7 +115,7 @@ def chronic_candidates(t: DataFrame, min_tickets: int = 3, limit: int | None = N
     tipos = top_values_array(valid, "matricula", "tipo", 3, "tipos")
     has_gap = F.col("_gaps") > 0
     joined = base.join(gaps, "matricula", "left").join(tipos, "matricula", "left")
-    out = joined.select(
+    return joined.select(
         "matricula",
         "total_chamados",
         F.col("_first.bairro").alias("bairro"),
@@ -128,17 +128,25 @@ def chronic_candidates(t: DataFrame, min_tickets: int = 3, limit: int | None = N
         F.coalesce(has_gap & (F.col("_gap_sum") < F.col("_gaps") * 90), F.lit(False)).alias("alerta_falha_definitiva"),
         F.col("_first.tipo").alias("tipo_recente"),
     )
-    return top_k(out, [F.col("total_chamados").desc(), F.col("matricula").asc()], limit)
 
 
 def chronic_accounts(t: DataFrame, min_tickets: int = 3, limit: int | None = 15) -> DataFrame:
     """Chronic accounts ranked by ticket count (see ``chronic_candidates``), ties by account."""
-    return chronic_candidates(t, min_tickets, limit).drop("tipo_recente")
+    return most_tickets(chronic_candidates(t, min_tickets), limit)
+
+
+def most_tickets(chronic: DataFrame, limit: int | None = 15) -> DataFrame:
+    """The accounts with the most tickets among rows of ``chronic_candidates``."""
+    return top_k(chronic.drop("tipo_recente"), [F.col("total_chamados").desc(), F.col("matricula").asc()], limit)
 
 
 def palliative_accounts(t: DataFrame, max_gap: int = 7, limit: int | None = 10, min_tickets: int = 3) -> DataFrame:
     """Suspected stop-gap repairs: chronic accounts whose shortest gap is between 0 and ``max_gap`` days."""
-    chronic = chronic_candidates(t, min_tickets=min_tickets, limit=None)
+    return shortest_gaps(chronic_candidates(t, min_tickets), max_gap, limit)
+
+
+def shortest_gaps(chronic: DataFrame, max_gap: int = 7, limit: int | None = 10) -> DataFrame:
+    """The accounts with the shortest gaps among rows of ``chronic_candidates``, up to ``max_gap`` days."""
     kept = chronic.where(F.col("menor_intervalo_dias").between(0, max_gap)).select(
         "matricula",
         F.col("menor_intervalo_dias").alias("reincidencia_dias"),
