@@ -32,9 +32,13 @@ def unescape_role(role: Column) -> Column:
     return F.replace(F.replace(F.replace(role, F.lit("%3C"), F.lit("<")), F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
 
 
+def head_of(role: Column) -> Column:
+    return F.concat(F.lit(START), escape_role(role), F.lit("\n"))
+
+
 def format_windows(
     turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text",
-    budget: int = 1024, history: int = 128, chars_per_token: int = 4,
+    budget: int = 1024, history: int = 128, chars_per_token: int = 4, slice_turns: int = 256,
 ) -> DataFrame:
     """One row per window: ``conv_id``, ``window`` (ascending within a conversation), ``text``,
     ``repeated`` (how many leading turns were in an earlier window) and ``loss_spans``, the start (from
@@ -44,6 +48,9 @@ def format_windows(
     characters, of which at most ``history`` repeat earlier turns; a single turn that is longer stands
     in a window of its own with the system turn and history. No text is cut.
 
+    A conversation is ordered in slices of ``slice_turns`` turn numbers, so a very long one spreads over
+    many tasks; the sums of the slices carry the prefix sums from one to the next.
+
     Turns go by number, equal numbers by role and text; repeated rows are turns of their own. Null roles
     and texts are empty ones, rows without a conversation id form one conversation, further columns
     are ignored, and an empty table gives no window.
@@ -52,51 +59,47 @@ def format_windows(
         F.col(conv_col).alias("conv_id"), F.col(turn_col).alias("turn"),
         F.coalesce(role_col, F.lit("")).alias("role"), F.coalesce(text_col, F.lit("")).alias("said"),
     )
-    turns = turns.select("*", F.concat(F.lit(START), escape_role(F.col("role")), F.lit("\n")).alias("head"), escape(F.col("said")).alias("body"))
-    turns = turns.withColumn("tokens", F.ceil((F.length("head") + F.length("body") + len(END) + 1) / chars_per_token))
-    order = W.partitionBy("conv_id").orderBy("turn", "role", "said")
-    turns = turns.select(
-        "conv_id", "role", "head", "body", "tokens",
-        F.row_number().over(order).alias("pos"),
-        F.sum("tokens").over(order.rowsBetween(W.unboundedPreceding, 0)).alias("upto"),
-        F.first(F.struct("role", "head", "body", "tokens")).over(order.rowsBetween(W.unboundedPreceding, 0)).alias("opening"),
-    )
-    # Spans: a turn belongs to the cell in which it starts, or stands alone if it crosses the cell's end.
-    system = F.col("opening.role") == "system"
-    lead_in = F.when(system, F.col("opening.tokens")).otherwise(0)
-    turns = turns.withColumn("is_system", system & (F.col("pos") == 1)).withColumn("begin", F.col("upto") - F.col("tokens") - lead_in)
-    turns = turns.withColumn("room", F.greatest(F.lit(1), F.lit(budget - history) - lead_in)).withColumn("cell", F.expr("begin div room"))
-    crosses = F.col("begin") + F.col("tokens") > (F.col("cell") + 1) * F.col("room")
-    turns = turns.withColumn("span", F.when(~F.col("is_system"), F.col("cell") * 2 + crosses.cast("long")))
-    by_pos = W.partitionBy("conv_id").orderBy("begin")
+    size = F.length(head_of(F.col("role"))) + F.length(escape(F.col("said"))) + len(END) + 1
     turns = turns.select(
-        "*",
-        F.coalesce("span", F.lead("span").over(by_pos), F.lit(0)).alias("window"),
-        (F.col("span").isNotNull() & ~F.col("span").eqNullSafe(F.lag("span").over(by_pos))).alias("opens"),
+        "*", F.ceil(size / chars_per_token).alias("tokens"),
+        F.coalesce(F.concat(F.lit("="), F.col("conv_id").cast("string")), F.lit("")).alias("key"),
+        F.coalesce(F.floor(F.col("turn") / slice_turns), F.lit(-(1 << 62))).alias("slice"),
     )
-    later = F.collect_set(F.when(F.col("opens"), F.col("span"))).over(by_pos.rangeBetween(1, history))
-    turns = turns.withColumn("later", F.when(F.col("is_system"), F.array().cast("array<bigint>")).otherwise(later))
-    # A turn is new in its own window, repeated in those that open soon after it, and the first turn of
-    # every window but the first brings the system turn along.
-    uses = F.concat(
-        F.array(F.struct(F.col("window"), F.lit(False).alias("again"), F.lit(False).alias("system"))),
-        F.transform("later", lambda w: F.struct(w.alias("window"), F.lit(True).alias("again"), F.lit(False).alias("system"))),
-        F.when(
-            F.col("opens") & system & (F.col("pos") > 2),
-            F.array(F.struct(F.col("window"), F.lit(True).alias("again"), F.lit(True).alias("system"))),
-        ).otherwise(F.array().cast("array<struct<window:bigint,again:boolean,system:boolean>>")),
-    )
-    parts = turns.withColumn("use", F.explode(uses)).select(
-        "conv_id", "use.window", "use.again",
-        *[F.when(F.col("use.system"), F.col(f"opening.{c}")).otherwise(F.col(c)).alias(c) for c in ("role", "head", "body")],
-        F.when(F.col("use.system"), 0).otherwise(F.col("pos")).alias("pos"),
+    slices = turns.groupBy("key", "slice").agg(F.sum("tokens").alias("sum"), F.min(F.struct("turn", "role", "said", "tokens")).alias("first"))
+    upto = W.partitionBy("key").orderBy("slice").rowsBetween(W.unboundedPreceding, 0)
+    slices = slices.select(
+        "key", "slice", (F.sum("sum").over(upto) - F.col("sum")).alias("before"), F.first("first").over(upto).alias("opening"),
+        F.sum("sum").over(W.partitionBy("key")).alias("total"),
     )
+    # An opening system turn comes before all windows, unless there is nothing else to say.
+    leads = (F.col("opening.role") == "system") & (F.col("total") > F.col("opening.tokens"))
+    slices = slices.withColumn("lead_in", F.when(leads, F.col("opening.tokens")).otherwise(0))
+    within = W.partitionBy("key", "slice").orderBy("turn", "role", "said").rowsBetween(W.unboundedPreceding, 0)
+    turns = turns.withColumn("upto", F.sum("tokens").over(within)).join(slices.select("key", "slice", "before", "lead_in"), ["key", "slice"])
+    turns = turns.withColumn("begin", F.expr("before + upto - tokens - lead_in")).where("begin >= 0")
+    # A turn belongs to the cell in which it starts, or stands alone if it crosses the cell's end.
+    turns = turns.withColumn("room", F.greatest(F.lit(1), F.lit(budget - history) - F.col("lead_in"))).withColumn("cell", F.expr("begin div room"))
+    crosses = F.col("begin") + F.col("tokens") > (F.col("cell") + 1) * F.col("room")
+    turns = turns.withColumn("window", F.col("cell") * 2 + crosses.cast("long"))
+    # A turn is new in its own window and repeated in those that open soon after it.
+    opened = turns.groupBy("key", "conv_id", "window").agg(F.min("begin").alias("at"))
+    reach = max(1, history)
+    nearby = opened.select("key", F.struct("window", "at").alias("one"), F.explode(F.expr(f"array(at div {reach}, at div {reach} - 1)")).alias("stretch"))
+    nearby = nearby.groupBy("key", "stretch").agg(F.collect_list("one").alias("soon"))
+    turns = turns.withColumn("stretch", F.expr(f"begin div {reach}")).join(nearby, ["key", "stretch"], "left")
+    later = F.filter(F.coalesce("soon", F.array()), lambda w: (w["at"] > F.col("begin")) & (w["at"] <= F.col("begin") + history))
+    use = lambda window, again: F.struct(window.alias("window"), F.lit(again).alias("again"))
+    uses = F.concat(F.array(use(F.col("window"), False)), F.transform(later, lambda w: use(w["window"], True)))
+    parts = turns.select("conv_id", "begin", "role", "said", F.explode(uses).alias("use")).select("conv_id", "use.*", "begin", "role", "said")
+    systems = slices.where("before = 0 and lead_in > 0").select("key", "opening.role", "opening.said")
+    systems = opened.join(systems, "key").select("conv_id", "window", (F.col("at") > 0).alias("again"), F.lit(-1).cast("long").alias("begin"), "role", "said")
+    parts = parts.unionByName(systems).select("*", head_of(F.col("role")).alias("head"), escape(F.col("said")).alias("body"))
     parts = parts.withColumn("shown", F.concat("head", "body", F.lit(END + "\n")))
-    within = W.partitionBy("conv_id", "window").orderBy("pos").rowsBetween(W.unboundedPreceding, 0)
-    parts = parts.withColumn("start", F.sum(F.length("shown")).over(within) - F.length("shown") + F.length("head"))
+    so_far = W.partitionBy("conv_id", "window").orderBy("begin").rowsBetween(W.unboundedPreceding, 0)
+    parts = parts.withColumn("start", F.sum(F.length("shown")).over(so_far) - F.length("shown") + F.length("head"))
     span = F.when((F.col("role") == "assistant") & ~F.col("again"), F.struct("start", F.length("body").cast("long").alias("length")))
     return parts.groupBy("conv_id", "window").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("pos", "shown"))), lambda x: x["shown"]), "").alias("text"),
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("begin", "shown"))), lambda x: x["shown"]), "").alias("text"),
         F.count_if("again").alias("repeated"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"),
     )

@@ -37,6 +37,13 @@ def test_windows_give_back_every_turn_once(spark):
     assert chat.conversation_digests(df.limit(0)).count() == 0
 
 
+def test_long_conversations_are_the_same_in_slices(spark):
+    df = spark.createDataFrame(made_up_turns(), SCHEMA)
+    for settings in ({"budget": 64, "history": 16}, {"budget": 300, "history": 100}):
+        whole, cut = (chat.format_windows(df, slice_turns=n, **settings).collect() for n in (1000, 7))
+        assert len(whole) > 100 and sorted(map(repr, whole)) == sorted(map(repr, cut))
+
+
 def test_windows_keep_budget_system_turn_and_history(spark):
     rows = [(1, t, ["system", "user", "assistant"][0 if t == 0 else 1 + t % 2], f"turn {t} " + "w" * 40, "", 0) for t in range(50)]
     windows = chat.format_windows(spark.createDataFrame(rows, SCHEMA), budget=100, history=25).orderBy("window").collect()
