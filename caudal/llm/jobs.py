@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.llm import bpe, language, licenses, neighbours, packing, quality, simhash, warc
+from caudal.llm.arrays import stored
 from caudal.session import shared_dir
 from caudal.sources.tables import load
 
@@ -39,18 +40,27 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
-def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
-    """Number of tokens of every document, and digests of its token ids and of the text they decode to.
+def codec_for(docs: DataFrame, vocabulary: str | None = None) -> bpe.Codec:
+    """A codec for ``vocabulary``, a byte-level tokenizer file, by default that in the folder TOKENIZER_DIR."""
+    return bpe.build_codec(docs, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
 
-    ``vocabulary`` is a byte-level tokenizer file, by default that in the folder TOKENIZER_DIR."""
+def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Number of tokens of every document, and digests of its token ids and of the text they decode to."""
     docs = load(spark, root, "documents", ["doc_id", "text"])
-    codec = bpe.build_codec(docs, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    codec = codec_for(docs, vocabulary)
     return docs.select("doc_id", codec.digests("text").alias("d")).select("doc_id", "d.*")
 
 
-def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+def pack_by_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Training batches of ``docs`` by their exact token counts, which are kept so that each text is encoded once."""
+    counts = stored(docs.select("doc_id", codec_for(docs, vocabulary).count("text").alias("n_tokens")), "token_counts")
+    return packing.pack(counts, length=F.col("n_tokens"))
+
+
+def packed_documents(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
     """Training batch of every document, in length buckets with the least padding."""
-    return packing.pack(load(spark, root, "documents"))
+    return pack_by_tokens(load(spark, root, "documents", ["doc_id", "text"]), vocabulary)
 
 
 def training_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caudal.llm import jobs, language, packing, quality, simhash
+from caudal.llm import jobs, language, quality, simhash
 from caudal.llm.arrays import stored
 from caudal.sources.tables import load
 
@@ -33,7 +33,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Batch and place of every document that is left."""
-    return packing.pack(docs)
+    return jobs.pack_by_tokens(docs)
 
 
 STAGES = [("quality", good_quality), ("language", known_language), ("near_duplicates", one_of_each), ("packing", batches)]

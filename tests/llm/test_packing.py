@@ -1,11 +1,14 @@
 """Length buckets against all possible boundaries, and the batches against their budget."""
 
+import os
 from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+from tokenizers import Tokenizer
 
-from caudal.llm import packing
+import corpus_pipeline
+from caudal.llm import jobs, packing
 
 
 def test_boundaries_are_the_best_there_are():
@@ -34,3 +37,13 @@ def test_batches_hold_every_row_and_keep_the_budget(spark):
         assert len(batch) == 1 or len(batch) * batch[0].bucket_tokens <= 1024
         assert sorted(r.place for r in batch) == list(range(len(batch)))
     assert packing.pack(docs.limit(0)).count() == 0
+
+
+def test_lengths_are_token_counts(spark, tmp_path):
+    texts = [None, "", "unbelievably heterogeneous", "\u6f22\u5b57" * 480] + ["w " * i for i in range(40)]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    want = {i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    for packed in (jobs.packed_documents(spark, str(tmp_path)), corpus_pipeline.batches(spark, docs, str(tmp_path))):
+        assert {r.doc_id: r.n_tokens for r in packed.collect()} == want
