@@ -3,7 +3,11 @@
 MinHash signatures of overlapping text windows are compared in bands with those of the templates. A
 window is little longer than the template, so one that holds the notice is similar to it at least to a
 known degree, and the number of bands follows from that degree. Candidates are then checked exactly: a
-notice is found where a window contains at least 80 % of the template's five-word shingles.
+notice is found where a window contains at least 80 % of the template's five-word shingles. Texts that
+hold too few of a template's shingles for that are left out before.
+
+Licences share passages (BSD with two and three clauses, GPL and AGPL). A passage counts for the template
+that explains it best.
 """
 
 from __future__ import annotations
@@ -12,6 +16,8 @@ import math
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import lru_cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +31,7 @@ SHINGLE = 5
 CONTAINED = 0.8
 MISSED = 1e-4  # chance at most that no band of a window with the notice agrees
 
-# Standard notices by SPDX name.
+# Short notices by SPDX name.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
@@ -35,6 +41,53 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
+WARRANTY = (
+    "is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the"
+)
+GNU = (
+    "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by the "
+    "Free Software Foundation; either version {2} of the License, or (at your option) any later version. "
+    "This {0} " + WARRANTY + " GNU {1} for more details. You should have received a copy of the GNU {1}"
+)
+ONLY = "under the terms of the GNU {0} version {1} as published by the Free Software Foundation"
+GPL, LGPL, AGPL = "General Public License", "Lesser General Public License", "Affero General Public License"
+
+# Headers of source files and the lines by which works name a licence. What follows the SPDX name tells variants apart.
+HEADERS = {
+    "Apache-2.0 header": (
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
+        "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable "
+        "law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT "
+        "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+        "permissions and limitations under the License."
+    ),
+    "GPL-2.0 header": GNU.format("program", GPL, "2"),
+    "GPL-2.0 only": ONLY.format(GPL, "2"),
+    "GPL-3.0 header": GNU.format("program", GPL, "3"),
+    "GPL-3.0 only": ONLY.format(GPL, "3"),
+    "LGPL-2.0 header": GNU.format("library", "Library General Public License", "2"),
+    "LGPL-2.1 header": GNU.format("library", LGPL, "2.1"),
+    "LGPL-3.0 header": GNU.format("library", LGPL, "3"),
+    "AGPL-3.0 header": GNU.format("program", AGPL, "3"),
+    "AGPL-3.0 only": ONLY.format(AGPL, "3"),
+} | {
+    f"CC-{short}-{version} {kind}": text
+    for short, name in {
+        "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    }.items()
+    for version in ("3.0", "4.0")
+    for kind, text in (("name", f"Creative Commons {name} {version}"), ("line", f"licensed under CC {short} {version}"))
+}
+
+
+@lru_cache(1)
+def standard_templates() -> dict[str, str]:
+    """Short notices, headers and full texts of the common licences."""
+    texts = {f"{x.name.removesuffix('.txt')} text": x.read_text("utf-8") for x in (files("caudal.llm") / "license_texts").iterdir()}
+    return NOTICES | HEADERS | dict(sorted(texts.items()))
+
 _rng = np.random.default_rng(7)
 BYTES = _rng.integers(1, 1 << 63, 256, np.uint64)
 PLACES = _rng.integers(0, 1 << 62, 64, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -94,13 +147,18 @@ class Band:
 
 def plan(templates: dict[str, str]) -> list[Band]:
     """Group templates by length and choose windows and bands so that the chance to miss one that is
-    there is at most ``MISSED``."""
+    there is at most ``MISSED``.
+
+    A window has room for a whole template, or for its distinct shingles if it repeats itself a lot."""
     groups = defaultdict(list)
     for name, text in templates.items():
-        count = len({*shingles(words_of(text.encode()))})
-        if not count:
+        words = shingles(words_of(text.encode()))
+        if not words:
             raise ValueError(f"{name} has fewer than {SHINGLE} words")
-        groups[math.ceil(count / (step := max(1, 2 ** int(math.log2(count)) // 4))) * step].append((name, count))
+        distinct = len({*words})
+        length = len(words) if distinct >= 0.8 * len(words) else distinct
+        step = max(1, 2 ** int(math.log2(length)) // 4)
+        groups[math.ceil(length / step) * step].append((name, distinct))
     found = []
     for longest, members in groups.items():
         stride = max(1, longest // 8)
@@ -116,45 +174,96 @@ def shingles(words: list[bytes]) -> list[tuple[bytes, ...]]:
     return list(zip(*(words[i:] for i in range(SHINGLE))))
 
 
-def find_notices(data: np.ndarray, offsets: np.ndarray, templates: dict[str, str], groups: list[Band]) -> list[list[dict]]:
+class Templates:
+    """Templates made ready for the search: their shingles, the hashes of these, and the minima by band."""
+
+    def __init__(self, templates: dict[str, str]):
+        self.groups = plan(templates)
+        self.shingles = {name: {*shingles(words_of(text.encode()))} for name, text in templates.items()}
+        self.hashes = {name: np.unique(shingle_hashes(np.frombuffer(text.encode(), np.uint8), np.zeros(1, int))[2]) for name, text in templates.items()}
+        self.every = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.hashes.values()]))
+        self.seen = np.zeros(1 << 22, bool)  # by the upper bits of a hash: whether a template may have it
+        self.seen[self.every >> np.uint64(42)] = True
+        self.marks = {}
+        for group in self.groups:
+            for name in group.names:
+                least = [((self.hashes[name] * p) >> np.uint64(32)).min() for p in PERMUTATIONS[: 2 * group.bands]]
+                self.marks[name] = [first << np.uint64(32) | second for first, second in zip(least[::2], least[1::2])]
+
+
+@lru_cache(2)
+def prepared(templates: tuple[tuple[str, str], ...]) -> Templates:
+    return Templates(dict(templates))
+
+
+@dataclass(frozen=True)
+class Find:
+    """A template found in a text, and the places of the shingles that it shares with it."""
+
+    license: str
+    containment: float
+    places: list[int]
+    weight: int  # shared shingles less those that only the template or only the passage has
+
+    def repeats(self, other: Find) -> bool:
+        """Whether ``other`` already explains this passage."""
+        if self.license == other.license:
+            return self.places[0] < other.places[-1] + SHINGLE and other.places[0] < self.places[-1] + SHINGLE
+        return 2 * len({*self.places} & {*other.places}) > len(self.places)
+
+
+def find_notices(data: np.ndarray, offsets: np.ndarray, known: Templates) -> list[list[dict]]:
     """The notices in each of some texts that lie end to end."""
     found: list[list[dict]] = [[] for _ in offsets[1:]]
-    wanted = {name: {*shingles(words_of(text.encode()))} for name, text in templates.items()}
     starts, ends, hashes = shingle_hashes(data, offsets)
-    candidates = set()
-    for group in groups if len(hashes) else ():
-        own = {name: shingle_hashes(np.frombuffer(templates[name].encode(), np.uint8), [0])[2] for name in group.names}
-        for band in range(group.bands):
+    hits = np.flatnonzero(known.seen[hashes >> np.uint64(42)])
+    hits = hits[np.isin(hashes[hits], known.every)]
+    if not len(hits):
+        return found
+    values, texts = hashes[hits], np.searchsorted(offsets, starts[hits], "right") - 1
+    possible = defaultdict(set)
+    for name, own in known.hashes.items():
+        held = np.bincount(texts[np.isin(values, own)], minlength=len(found))
+        for text in np.flatnonzero(held >= math.ceil(CONTAINED * len(own))):
+            possible[int(text)].add(name)
+    for text, names in possible.items():
+        first, end = np.searchsorted(starts, offsets[text : text + 2])
+        if end - first >= SHINGLE:
+            finds = search(data, starts[first:end], ends[first:end], hashes[first : end - SHINGLE + 1], names, known)
+            found[text] = described(finds, data, int(offsets[text]), starts[first:end], ends[first:end])
+    return found
+
+
+def search(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray, names: set[str], known: Templates) -> list[Find]:
+    """Finds of the templates ``names`` in one text, given its words and the hashes of its shingles."""
+    text = shingles([data[a:b].tobytes().lower() for a, b in zip(starts, ends)])
+    found = []
+    for group in known.groups:
+        chosen = [name for name in group.names if name in names]
+        candidates = set()
+        for band in range(group.bands if chosen else 0):
             keys = group.keys(hashes, band)
-            marks = {name: (h * PERMUTATIONS[2 * band : 2 * band + 2, None] >> np.uint64(32)).min(1) for name, h in own.items()}
-            for name, (first, second) in marks.items():
-                candidates |= {(name, int(at) * group.stride, group.size) for at in np.flatnonzero(keys == (first << np.uint64(32) | second))}
-    for name, first, size in sorted(candidates):
-        last = min(first + size + SHINGLE - 1, len(starts))
-        row = int(np.searchsorted(offsets, starts[min(first + size // 2, last - 1)], "right")) - 1
-        for text in {row, int(np.searchsorted(offsets, starts[first], "right")) - 1, int(np.searchsorted(offsets, starts[last - 1], "right")) - 1}:
-            inside = [i for i in range(first, last) if offsets[text] <= starts[i] and ends[i] <= offsets[text + 1]]
-            window = shingles([data[starts[i] : ends[i]].tobytes().lower() for i in inside])
-            hits = [i for i, shingle in enumerate(window) if shingle in wanted[name]]
-            share = len({window[i] for i in hits}) / len(wanted[name])
-            if share >= CONTAINED:
-                span = (int(starts[inside[hits[0]]]), int(ends[inside[hits[-1] + SHINGLE - 1]]))
-                found[text].append({"license": name, "containment": share, "span": span})
-    return [merge(x, data, start) for x, start in zip(found, offsets)]
-
-
-def merge(found: list[dict], data: np.ndarray, start: int) -> list[dict]:
-    """One entry per notice and place: of overlapping finds the fullest, then the first."""
-    kept: list[dict] = []
-    for one in sorted(found, key=lambda x: (-x["containment"], x["span"])):
-        if not any(k["license"] == one["license"] and k["span"][0] < one["span"][1] and one["span"][0] < k["span"][1] for k in kept):
+            candidates |= {(name, int(at) * group.stride) for name in chosen for at in np.flatnonzero(keys == known.marks[name][band])}
+        for name, first in sorted(candidates):
+            wanted = known.shingles[name]
+            places = [i for i in range(first, min(first + group.size, len(text))) if text[i] in wanted]
+            shared = len({text[i] for i in places})
+            if shared >= CONTAINED * len(wanted):
+                alien = places[-1] - places[0] + 1 - len(places)
+                found.append(Find(name.partition(" ")[0], shared / len(wanted), places, 2 * shared - len(wanted) - alien))
+    return found
+
+
+def described(found: list[Find], data: np.ndarray, start: int, starts: np.ndarray, ends: np.ndarray) -> list[dict]:
+    """One entry per notice and place: of finds that share a passage the one with the most weight, then the first."""
+    kept: list[Find] = []
+    for one in sorted(found, key=lambda x: (-x.weight, x.places[0], x.license)):
+        if not any(one.repeats(other) for other in kept):
             kept.append(one)
+    spans = [(int(starts[x.places[0]]), int(ends[x.places[-1] + SHINGLE - 1]), x) for x in kept]
     return [
-        {
-            "license": x["license"], "containment": x["containment"], "start": len(data[start : x["span"][0]].tobytes().decode()),
-            "passage": data[slice(*x["span"])].tobytes().decode(),
-        }
-        for x in sorted(kept, key=lambda x: (x["span"], x["license"]))
+        {"license": x.license, "containment": x.containment, "start": len(data[start:a].tobytes().decode()), "passage": data[a:b].tobytes().decode()}
+        for a, b, x in sorted(spans, key=lambda s: (s[:2], s[2].license))
     ]
 
 
@@ -163,15 +272,18 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templa
     code points from 0, and the ``passage`` itself.
 
     Documents without a notice, with a null or an empty text, have no row. Repeated rows repeat their
-    finds, and a null id stays null. Further columns are ignored. A template needs five words."""
-    templates = NOTICES if templates is None else templates
-    groups = plan(templates)
+    finds, and a null id stays null. Further columns are ignored.
+
+    ``templates`` are by default those of the common licences. A template needs five words. Its name up to
+    the first blank is the licence; what follows tells several templates of one licence apart."""
+    chosen = tuple((standard_templates() if templates is None else templates).items())
+    plan(dict(chosen))
 
     def compute(texts: pa.Array) -> pa.Array:
         data, offsets = text_bytes(texts)
-        found = []
+        found, known = [], prepared(chosen)
         for first, end in blocks(offsets):
-            found += find_notices(data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first], templates, groups)
+            found += find_notices(data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first], known)
         return pa.array(found, pa.list_(pa.struct({"license": pa.string(), "containment": pa.float64(), "start": pa.int64(), "passage": pa.string()})))
 
     notices = F.arrow_udf(compute, "array<struct<license:string,containment:double,start:bigint,passage:string>>")
