@@ -97,27 +97,31 @@ class LanguageModel:
 
 
 def learn_languages(
-    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", size: int = 1024, sample_rows: int = 20_000
+    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", size: int = 1024, sample_rows: int | None = None
 ) -> LanguageModel:
     """Learn a prototype for every language named in ``lang_col``; rows with a null there are left out.
 
-    About ``sample_rows`` rows, drawn by chance with a fixed seed, are enough for the prototypes and
-    bound the cost; a smaller table is used whole. Tasks add up their profiles per language, so only
-    one vector for a task and language leaves them. A text counts by its direction, not its length."""
+    All rows count, unless ``sample_rows`` bounds the cost: then about so many rows of each language are
+    drawn by chance with a fixed seed, and all rows of a language that has no more. Tasks add up their
+    profiles per language, so only one vector for a task and language leaves them. A text counts by its
+    direction, not its length."""
     docs = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null")
-    share = min(1.0, sample_rows / max(1, docs.count()))
+    if sample_rows is not None:
+        docs = docs.sampleBy("lang", {r.lang: min(1.0, sample_rows / r["count"]) for r in docs.groupBy("lang").count().collect()}, seed=1)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            langs = np.array(batch["lang"].to_pylist(), object)
-            units = np.concatenate([np.zeros((0, size)), *(unit(block) for block in profiles(batch["text"], size))])
-            for lang in set(langs):
-                sums[lang] = sums.get(lang, 0) + units[langs == lang].sum(0)
+            langs, at = np.array(batch["lang"].to_pylist(), object), 0
+            for block in profiles(batch["text"], size):
+                units, named = unit(block), langs[at : at + len(block)]
+                at += len(block)
+                for lang in set(named):
+                    sums[lang] = sums.get(lang, 0) + units[named == lang].sum(0, dtype=float)
         names = sorted(sums)
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([sums[x] for x in names], pa.list_(pa.float64()))], ["lang", "part"])
 
-    parts = (docs if share == 1 else docs.sample(share, seed=1)).mapInArrow(add_up, "lang string, part array<double>")
+    parts = docs.mapInArrow(add_up, "lang string, part array<double>")
     whole = parts.select("lang", F.posexplode("part")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))
     rows = whole.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("v")).orderBy("lang").select("lang", "v.value").collect()
     names = [r.lang for r in rows]

@@ -27,6 +27,16 @@ def test_language_of_unseen_texts(spark):
     assert docs.select(nothing.predict("text").lang.alias("lang")).distinct().collect() == [("und",)]
 
 
+def test_rare_languages_are_learnt_from_all_their_rows(spark):
+    rng = random.Random(5)
+    rare = [(made_up_text(rng, "de", 30), "de") for _ in range(3)]
+    docs = spark.createDataFrame([(made_up_text(rng, "en", 3), "en") for _ in range(30_000)] + rare, "text string, lang string")
+    alone = language.learn_languages(spark.createDataFrame(rare, docs.schema)).prototypes[0]
+    for model in (language.learn_languages(docs), language.learn_languages(docs, sample_rows=100)):
+        assert model.names == ["de", "en"]
+        assert model.prototypes[0] @ alone > 0.99999
+
+
 def test_quality_of_unseen_texts(spark):
     rng = random.Random(6)
     rows = []
