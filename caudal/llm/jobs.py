@@ -1,7 +1,7 @@
 """One function per job on a folder of corpus tables: ``job(spark, tables_folder) -> DataFrame``.
 
 The folder holds ``documents`` (doc_id, text, lang, ...), ``labels`` (doc_id, quality), ``pages``
-(page_id, url, html) and ``embeddings`` (vec_id, embedding) as Parquet tables.
+(page_id, url, html), ``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text) as Parquet tables.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.llm import bpe, language, licenses, neighbours, packing, quality, simhash, warc
+from caudal.llm import bpe, importance, language, licenses, neighbours, packing, personal, quality, simhash, warc, whitening
 from caudal.llm.arrays import stored
 from caudal.session import shared_dir
 from caudal.sources.tables import load
@@ -88,3 +88,25 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest neighbours of every 20th vector among all others."""
     vectors = load(spark, root, "embeddings", ["vec_id", "embedding"])
     return neighbours.search(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector in up to 32 whitened components, learnt from all vectors in steps of 1/64."""
+    return whitening.whiten(load(spark, root, "embeddings", ["vec_id", "embedding"]), count=32, scale=64, shift=1_000_000)
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what its form alone gives away, and all spans."""
+    spans = F.col("found")
+    by_form = ["email", "ip", "card", "phone"]
+    found = load(spark, root, "documents", ["doc_id", "text"]).select("doc_id", personal.find("text").alias("found"))
+    return found.select(
+        "doc_id", *[F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in by_form],
+        F.sha2(personal.listed(F.filter(spans, lambda s: s["kind"].isin(by_form))), 256).alias("base_sha256"), personal.listed(spans).alias("spans"),
+    )
+
+
+def target_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts, beside all others."""
+    docs = load(spark, root, "documents", ["doc_id", "text"])
+    return importance.resample(docs, load(spark, root, "benchmark", ["text"]), percent=10, least_words=20)
