@@ -11,16 +11,15 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from caudal.functions.exprs import ts_literal
+from caudal.functions.exprs import ts_literal, utc_date
 from caudal.operators import hotspots as hotspot_ops
 from caudal.operators import alerts, features, forecast, incidents, lookup, model, monitoring, recurrence, reports, selection, teams, text, triage
 from caudal.plans import briefs, training
 from caudal.plans import triage as triage_plan
 from caudal.sources import demands, exports, sinks
 from caudal.session import results_dir, shared_dir
-from caudal.sources.tables import TICKET_COLUMNS, load, table_state
+from caudal.sources.tables import LOAD_DAY, TICKET_COLUMNS, load, read_stored, table_state
 
 
 log = logging.getLogger(__name__)
@@ -499,9 +498,7 @@ def train_resolution_model(spark: SparkSession, root: str) -> DataFrame:
 def _stored_models(spark: SparkSession, root: str) -> str:
     """The folder of recurrence models; a first one is trained only if none was ever stored."""
     models = f"{results_dir(spark, root)}/models"
-    try:
-        model.latest_version(spark, models)
-    except AnalysisException:
+    if model.latest_version(spark, models) is None:
         train_recurrence_model(spark, root)
     return models
 
@@ -537,7 +534,20 @@ def load_ticket_exports(spark: SparkSession, root: str) -> DataFrame:
     rows = exports.write_tickets(tickets, f"{target}/tickets")
     log.info("loaded %d tickets into %s", rows, target)
     exports.write_rejects(rejects, f"{target}/rejects", target.rsplit("/", 1)[-1])
-    return spark.read.parquet(f"{target}/tickets")
+    return spark.read.parquet(f"{target}/tickets").select(*TICKET_COLUMNS)
+
+
+def load_export_folder(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Load a folder of CSV exports, each file by its own header, into the ticket table below ``store``.
+
+    The exports may lie in sub-folders, which ``origem`` names. Rejected rows go to the table of rejects,
+    with their reasons. Returns the rows that this load added."""
+    loaded_at = datetime.now(timezone.utc)
+    tickets, rejects = exports.load_exports(exports.read_exports(spark, folder), loaded_at)
+    exports.write_tickets(tickets, f"{store}/tickets")
+    exports.write_rejects(rejects, f"{store}/rejects", loaded_at.isoformat())
+    stored = spark.read.parquet(f"{store}/tickets").where(F.col(LOAD_DAY) == utc_date(ts_literal(loaded_at)))
+    return stored.where(F.col("created_at") == ts_literal(loaded_at)).select("origem", *TICKET_COLUMNS)
 
 
 def export_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -579,22 +589,14 @@ LASTING_TABLES = {"metricas": "model_metrics", "predicoes": "prediction_log", "t
 
 def _lasting_rows(spark: SparkSession, kept: str) -> dict[str, int]:
     """Number of rows of every lasting table; one that does not exist yet has none."""
-    rows = {}
-    for name, folder in LASTING_TABLES.items():
-        try:
-            rows[name] = spark.read.parquet(f"{kept}/{folder}").count()
-        except AnalysisException:
-            rows[name] = 0
-    return rows
+    tables = {name: read_stored(spark, f"{kept}/{folder}") for name, folder in LASTING_TABLES.items()}
+    return {name: 0 if table is None else table.count() for name, table in tables.items()}
 
 
 def retraining_due(spark: SparkSession, root: str, at: datetime) -> bool:
     """Whether no stored model was trained within the week before ``at``."""
-    try:
-        runs = spark.read.parquet(f"{results_dir(spark, root)}/model_metrics")
-    except AnalysisException:
-        return True
-    return runs.where(F.col("training_date") > ts_literal(at - RETRAIN_AFTER)).isEmpty()
+    runs = read_stored(spark, f"{results_dir(spark, root)}/model_metrics")
+    return runs is None or runs.where(F.col("training_date") > ts_literal(at - RETRAIN_AFTER)).isEmpty()
 
 
 def refresh(spark: SparkSession, root: str, at: datetime) -> list[tuple[datetime, str, int, int]]:

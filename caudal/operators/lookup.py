@@ -8,7 +8,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caudal.functions.exprs import DEFAULT_AS_OF, col, contains_ci, ts_literal
+from caudal.functions.exprs import DEFAULT_AS_OF, col, contains_ci, ts_literal, utc_date
+from caudal.sources.tables import LOAD_DAY
 
 SEARCH_FIELDS = ("bairro", "tipo", "situacao", "setor", "localidade", "logradouro", "servico")
 
@@ -46,11 +47,15 @@ def recent_tickets(
 ) -> DataFrame:
     """Tickets with ``time_col`` at or after ``as_of - hours``; there is no upper bound.
 
-    The window is 1 to 168 hours. The predicate is a timestamp literal, so it reaches the scan.
+    The window is 1 to 168 hours. The predicate is a timestamp literal, so it reaches the scan; in a table
+    cut into folders by load day, only those of the window are opened.
     """
     if not 1 <= hours <= 168:
         raise ValueError("hours must be between 1 and 168")
-    return t.where(F.col(time_col) >= ts_literal(as_of - timedelta(hours=hours)))
+    since = ts_literal(as_of - timedelta(hours=hours))
+    if LOAD_DAY in t.columns and time_col == "created_at":
+        t = t.where(F.col(LOAD_DAY) >= utc_date(since))
+    return t.where(F.col(time_col) >= since)
 
 
 def current_tickets(t: DataFrame) -> DataFrame:

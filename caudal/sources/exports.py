@@ -11,12 +11,14 @@ from __future__ import annotations
 import re
 import unicodedata
 from datetime import datetime, timezone
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caudal.functions.exprs import strip, ts_literal
-from caudal.sources.tables import TICKET_COLUMNS
+from caudal.functions.exprs import strip, ts_literal, utc_date
+from caudal.sources.tables import LOAD_DAY, TICKET_COLUMNS
 
 # Export header (plain lower case) -> ticket column.
 EXPORT_COLUMNS = {
@@ -50,37 +52,83 @@ def header_name(header: str) -> str:
     return re.sub(r"[^a-z0-9]+", "_", plain).strip("_")
 
 
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "inferSchema": False}
+
+
+def plain_columns(df: DataFrame) -> dict[str, Column]:
+    """Every column as text by its plain name; of columns with the same plain name, the first."""
+    found = {}
+    for c in df.columns:
+        found.setdefault(header_name(c), F.col("`" + c.replace("`", "``") + "`").cast("string"))
+    return found
+
+
+def files_by_header(spark: SparkSession, path: str, at_once: int = 16) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files below ``path``, grouped by their header row.
+
+    Each file is opened for its first row only, ``at_once`` of them at a time. Files without any row are
+    left out. Names with glob characters, such as square brackets, cannot be read in this way."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
+    files = [row["path"] for row in listed.toLocalIterator()]
+    with ThreadPool(at_once) as pool:
+        headers = pool.map(lambda file: tuple(spark.read.options(**CSV_OPTIONS).csv(file).columns), files)
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for header, file in sorted(zip(headers, files)):
+        if header:
+            groups.setdefault(header, []).append(file)
+    return groups
+
+
+def read_csv_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Raw rows of all CSV files below ``path``, each read by its own header, so columns may be missing or
+    stand elsewhere from file to file; a column that a file lacks is null in its rows.
+
+    Files with the same header are read together, so the plan grows with the number of layouts, not of
+    files. ``origem`` names the folder that a row's file lies in."""
+    parts = []
+    for files in files_by_header(spark, path).values():
+        rows = spark.read.options(**CSV_OPTIONS).csv(files)
+        folder = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
+        columns = {"arquivo": F.col("_metadata.file_name")} | plain_columns(rows) | {"origem": folder}
+        parts.append(rows.select([c.alias(name) for name, c in columns.items()]))
+    if not parts:
+        return spark.createDataFrame([], "arquivo string, origem string")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def read_exports(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Raw export rows from a folder of files, every column as text, headers in plain lower case.
 
-    ``fmt`` is 'xlsx' (workbooks, first sheet), 'csv' (first row as header, quoted multi-line cells,
-    no type inference) or any Spark source. ``arquivo`` names the source file when the files do not
-    carry it.
+    ``fmt`` is 'csv' (see ``read_csv_exports``), 'xlsx' (workbooks, first sheet) or any Spark source.
+    ``arquivo`` names the source file when the files do not carry it.
     """
+    if fmt == "csv":
+        return read_csv_exports(spark, path)
     if fmt == "xlsx":
         from caudal.sources.workbooks import read_workbooks
 
         return read_workbooks(spark, path)
-    if fmt == "csv":
-        df = (
-            spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-            .option("inferSchema", False).csv(path)
-        )
-    else:
-        df = spark.read.format(fmt).load(path)
-    df = df.select([F.col(f"`{c}`").cast("string").alias(header_name(c)) for c in df.columns])
-    if "arquivo" not in df.columns:
-        df = df.withColumn("arquivo", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
-    return df
+    df = spark.read.format(fmt).load(path)
+    columns = {"arquivo": F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)} | plain_columns(df)
+    return df.select([c.alias(name) for name, c in columns.items()])
+
+
+SOURCES = ["origem", "arquivo"]
+
+
+def sources_of(df: DataFrame) -> list[str]:
+    """The columns that say where a row came from."""
+    return [c for c in SOURCES if c in df.columns]
 
 
 def conform_columns(df: DataFrame, mapping: dict[str, str] = EXPORT_COLUMNS) -> DataFrame:
     """Rename the known export headers to ticket columns, drop the rest, add missing ones as null.
 
-    ``arquivo`` is kept so the load can tag each row with its source.
+    ``arquivo`` and, if there is one, ``origem`` are kept so the load can tag each row with its source.
     """
     present = set(df.columns)
     cols = [F.col("arquivo")] if "arquivo" in present else [F.lit(None).cast("string").alias("arquivo")]
+    cols += [F.col(c) for c in sources_of(df) if c != "arquivo"]
     for source, target in mapping.items():
         cols.append((F.col(source) if source in present else F.lit(None).cast("string")).alias(target))
     return df.select(*cols)
@@ -116,7 +164,7 @@ def clean_service(c: Column) -> Column:
 
 def clean_tickets(df: DataFrame) -> DataFrame:
     """Empty cells become null, then identifiers, postcode, street and service are cleaned."""
-    out = df.withColumns({c: _blank_to_null(F.col(c)) for c in df.columns if c != "arquivo" and not c.startswith("_raw_")})
+    out = df.withColumns({c: _blank_to_null(F.col(c)) for c in df.columns if c not in SOURCES and not c.startswith("_raw_")})
     return out.withColumns(
         {
             "ss": clean_identifier(F.col("ss")),
@@ -196,17 +244,17 @@ def split_rejects(prepared: DataFrame) -> tuple[DataFrame, DataFrame]:
 def rejected_rows(prepared: DataFrame) -> DataFrame:
     """Rejected rows with the raw cell text of the checked columns and the reasons."""
     _, bad = split_rejects(prepared)
-    return bad.select("arquivo", *[F.col(f"_raw_{c}").alias(c) for c in RAW_KEPT], "reasons")
+    return bad.select(*sources_of(bad), *[F.col(f"_raw_{c}").alias(c) for c in RAW_KEPT], "reasons")
 
 
 def assign_ids(good: DataFrame, loaded_at: datetime) -> DataFrame:
     """Adds a stable ``id`` and the load time ``created_at``.
 
-    The id hashes the source file, the row's content and its rank among identical rows of that file,
+    The id hashes the source (folder and file), the row's content and its rank among identical rows of that file,
     so rerunning the same load gives the same ids and exact repeats stay distinct rows. Identical rows
     are few per file, so the ranking window stays small.
     """
-    content = F.sha2(F.to_json(F.struct(*[F.col(c) for c in ["arquivo", *EXPORT_COLUMNS.values()]])), 256)
+    content = F.sha2(F.to_json(F.struct(*sources_of(good), *EXPORT_COLUMNS.values())), 256)
     w = Window.partitionBy("arquivo", "_content").orderBy("_content")
     ranked = good.withColumn("_content", content).withColumn("_rank", F.row_number().over(w))
     ident = F.sha2(F.concat_ws("|", F.col("_content"), F.col("_rank").cast("string")), 256)
@@ -220,22 +268,23 @@ def load_exports(raw: DataFrame, loaded_at: datetime | None = None) -> tuple[Dat
     loaded_at = loaded_at or datetime.now(timezone.utc)
     prepared = prepare_exports(raw)
     good, _ = split_rejects(prepared)
-    tickets = assign_ids(good, loaded_at).select(*TICKET_COLUMNS)
+    tickets = assign_ids(good, loaded_at).select(*[c for c in sources_of(good) if c != "arquivo"], *TICKET_COLUMNS)
     return tickets, rejected_rows(prepared)
 
 
-def write_tickets(t: DataFrame, path: str, replace: bool = False, partition_by: list[str] | None = None) -> int:
-    """Append (or replace) rows at ``path`` and return the number of rows written.
+def write_tickets(t: DataFrame, path: str, replace: bool = False) -> int:
+    """Append (or replace) ticket rows at ``path`` and return the number of rows written.
 
-    The count comes from an observation on the write itself, not from a second pass. With
-    ``partition_by`` (for example a closing-year column) readers that filter on it skip whole folders.
+    The table has a folder for each load day (``dia_carga``), so lookups of recent tickets open only the
+    folders of their window, and Bloom filters on ``id`` and ``matricula``, so a point lookup skips the
+    row groups that cannot hold its value. The count comes from an observation on the write itself.
     """
     obs = Observation("written")
-    observed = t.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite" if replace else "append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    observed = t.withColumn(LOAD_DAY, utc_date("created_at")).observe(obs, F.count(F.lit(1)).alias("rows"))
+    writer = observed.write.mode("overwrite" if replace else "append").partitionBy(LOAD_DAY)
+    for column in ("id", "matricula"):
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
+    writer.option("parquet.bloom.filter.adaptive.enabled", True).parquet(path)
     return int(obs.get["rows"])
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 # Ticket columns in their stored order.
 TICKET_COLUMNS = [
@@ -14,6 +15,9 @@ TICKET_COLUMNS = [
     "data_ultima_tramitacao", "mes", "localidade", "created_at",
 ]
 
+# Day of load in UTC, by which stored ticket tables are cut into folders.
+LOAD_DAY = "dia_carga"
+
 TICKET_TYPES = {
     **{c: "string" for c in TICKET_COLUMNS},
     "data_encerramento": "timestamp",
@@ -51,6 +55,16 @@ def read_table(
     return df
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever stored there. Other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal a table to as many partitions as the setting ``spark.caudal.scan.partitions`` says, before
     heavy per-row work. Without it the scan stays as planned, which suits tables of many files; a small

@@ -14,12 +14,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from caudal.functions.exprs import DEFAULT_AS_OF
 from caudal.operators import triage as tr
 from caudal.plans.triage import triage_demands
 from caudal.sources.demands import first_deliveries, read_demands, split_payloads
+from caudal.sources.tables import read_stored
 
 
 def store_profiles(t: DataFrame, folder: str, as_of: datetime = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
@@ -40,10 +40,10 @@ def _new_deliveries(firsts: DataFrame, seen_path: str, epoch_id: int) -> DataFra
     spark = firsts.sparkSession
     firsts = firsts.withColumn("id_range", F.expr(f"batch_id div {ID_SLICE}"))
     ranges = [r[0] for r in firsts.select("id_range").distinct().collect()]
-    try:
-        seen = spark.read.parquet(seen_path).where(F.col("id_range").isin(ranges) & (F.col("epoch") != epoch_id))
-    except AnalysisException:  # nothing seen yet
+    seen = read_stored(spark, seen_path)
+    if seen is None:
         return firsts
+    seen = seen.where(F.col("id_range").isin(ranges) & (F.col("epoch") != epoch_id))
     return firsts.join(seen.select("batch_id"), "batch_id", "left_anti")
 
 

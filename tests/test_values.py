@@ -24,10 +24,10 @@ def test_mean_hours_round_once(spark):
         assert df.limit(0).agg(mean_hours()).first()[0] is None
 
 
-def test_incident_counts_named_accounts_only(spark):
+def test_incident_counts_every_account_but_null(spark):
     rows = [(str(i), account, "S1", "RUA A", "VAZAMENTO", AT) for i, account in enumerate(["1", "1", "2", "", None])]
     t = upgrade_tickets(spark.createDataFrame(rows, "id string, matricula string, setor string, logradouro string, servico string, created_at timestamp"))
-    assert incidents.master_events(t).first().matriculas_afetadas == 2
+    assert incidents.master_events(t).first().matriculas_afetadas == 3
 
 
 def test_json_keeps_microseconds(spark):
