@@ -2,8 +2,8 @@
 
 Steps that learn from data ("fitted") return their state with the result: the median of clipped hours,
 count tables, the capped category levels and the one-hot levels. Scalars and level lists are bounded
-(a median, k x columns levels); count tables stay DataFrames, joined back (never forced into a
-broadcast) and saved as Parquet beside the model.
+(a median, k x columns levels); count tables stay DataFrames, saved as Parquet beside the model and
+joined back to the tickets: small ones go to every task, larger ones meet the tickets in a shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from caudal.functions.exprs import MICROS_PER_HOUR, micros, strip, utc_date, utc
 from caudal.operators import recurrence, reports
 from caudal.operators.lookup import top_values
 from caudal.operators.selection import middle_values
-from caudal.session import ensure_checkpoint_dir
+from caudal.session import written
 
 # Null fills of the categorical fields, and which of them are stripped and upper-cased.
 CATEGORY_FILLS = {
@@ -31,6 +31,7 @@ CAPPED = ["tipo", "bairro", "setor", "localidade", "unidade_os", "categoria"]
 FREQUENCY_COLUMNS = ["bairro", "tipo", "setor"]
 MAX_HOURS = 10_000.0
 OTHER = "OUTROS"
+LOOKUP_ROWS = 20_000  # of a count table that goes to every task, some hundred KB
 
 
 def normalize_categories(t: DataFrame) -> DataFrame:
@@ -76,13 +77,20 @@ def resolved_flag(t: DataFrame) -> DataFrame:
     return t.withColumn("is_resolved", reports.resolved().cast("int"))
 
 
+def at_hand(table: DataFrame) -> DataFrame:
+    """``table``, sent to every task of a join if it has at most ``LOOKUP_ROWS`` rows, so that the tickets
+    need no shuffle. Larger tables stay as they are."""
+    rows = table.limit(LOOKUP_ROWS + 1).toArrow()
+    return table if rows.num_rows > LOOKUP_ROWS else F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
+
+
 def fit_location_counts(normalized: DataFrame) -> DataFrame:
     return normalized.groupBy("unidade_os", "bairro").agg(F.count(F.lit(1)).alias("freq_localizacao"))
 
 
 def location_frequency(normalized: DataFrame, counts: DataFrame) -> DataFrame:
     """Adds ``freq_localizacao``: tickets sharing (unit, neighbourhood) in the fitted counts; 0 if unseen."""
-    out = normalized.join(counts, ["unidade_os", "bairro"], "left")
+    out = normalized.join(at_hand(counts), ["unidade_os", "bairro"], "left")
     return out.withColumn("freq_localizacao", F.coalesce("freq_localizacao", F.lit(0)).cast("long"))
 
 
@@ -106,11 +114,12 @@ def fit_frequency_tables(normalized: DataFrame) -> dict[str, DataFrame]:
 def frequency_encode(normalized: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Adds ``frequencia_*`` from the fitted count tables; unseen or null values get 0.
 
-    The account table has one row per account, so its join is an ordinary shuffle join; the hot
+    The account table has one row per account, so its join is usually a shuffle join; the hot
     account is split by adaptive skew-join handling rather than sent whole to one task.
     """
     out = normalized
     for c, table in tables.items():
+        table = at_hand(table)
         name = f"frequencia_{c}"
         # A null value can never match. It is joined under a per-row key that no real value can take
         # (a NUL-prefixed id), so rows without a value spread over the partitions instead of all
@@ -154,15 +163,26 @@ def model_category(t: DataFrame) -> DataFrame:
     return t.withColumn("_low", joined).withColumn("categoria", tx.category("_low", lowered=True)).drop("_low")
 
 
+def column_values(t: DataFrame, columns: list[str]) -> DataFrame:
+    """The values of several text columns as rows (``c``, ``v``)."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns]))
+    return t.select(pairs.alias("p")).select("p.c", "p.v")
+
+
+def varying_levels(capped: DataFrame, columns: list[str]) -> dict[str, set[str]]:
+    """For each capped column the levels that some rows hold and others do not."""
+    counts = column_values(capped, columns).groupBy("c", "v").count().collect()
+    found = {c: {r["v"] for r in counts if r["c"] == c} for c in columns}
+    return {c: levels if len(levels) > 1 else set() for c, levels in found.items()}
+
+
 def fit_capped_levels(t: DataFrame, columns: list[str] = CAPPED, k: int = 30) -> dict[str, list[str]]:
     """The ``k`` most frequent values of each column, ties by value ascending.
 
     One pass: the columns are unpivoted into (column, value) pairs, counted with map-side combining and
     ranked per column; at most k x columns levels reach the driver.
     """
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns]))
-    long = t.select(pairs.alias("p")).select("p.c", "p.v")
-    ranked = top_values(long, "c", "v", k).collect()
+    ranked = top_values(column_values(t, columns), "c", "v", k).collect()
     levels: dict[str, list[str]] = {c: [] for c in columns}
     for row in ranked:
         levels[row["c"]].append(row["v"])
@@ -217,7 +237,7 @@ ACCOUNT_FEATURES = {
 
 # Numeric columns of a single ticket, known before any join.
 NUMBERS = [
-    "data_encerramento", "tempo_resolucao_horas", "dia_da_semana", "mes_do_ano", "hora_encerramento",
+    "data_encerramento", "data_ultima_tramitacao", "dia_da_semana", "mes_do_ano", "hora_encerramento",
     "eh_fim_de_semana", "is_resolved", "mes_numero", "ano",
 ]
 
@@ -255,16 +275,16 @@ def build_features(
     enriched = reports.enrich_tickets(raw).select(
         *raw.columns, F.coalesce("mes_numero", F.lit(0)).alias("mes_numero"), F.coalesce("ano", F.lit(0)).alias("ano")
     )
-    x = normalize_categories(enriched)
+    x = resolved_flag(calendar_features(normalize_categories(enriched)))
+    # The notes and other texts end here: what follows carries keys and numbers only.
+    x = model_category(x).select("id", "matricula", *CAPPED, *NUMBERS)
     if fitting:
+        # The fitted steps read these rows several times, so they are written once, to the shared folder.
+        x = written(x, "ticket-features")
         state.median = fit_hours_median(x)
         state.location_counts = fit_location_counts(x)
         state.frequency_tables = fit_frequency_tables(x)
     x = resolution_hours(x, state.median)
-    x = calendar_features(x)
-    x = resolved_flag(x)
-    # The notes and other texts end here: joins and the stored table carry keys and numbers only.
-    x = model_category(x).select("id", "matricula", *CAPPED, *NUMBERS)
     x = sequence_features(x, history)
     x = location_frequency(x, state.location_counts)
     x = palliative_flag(x)
@@ -272,18 +292,17 @@ def build_features(
     x = interaction_features(x, state.median)
     x = day_period(x)
     if fitting:
-        # The fitted steps below read this frame several times: cut its lineage once, in the shared folder.
-        ensure_checkpoint_dir(x.sparkSession)
-        x = x.checkpoint(eager=True)
+        x = written(x, "ticket-features")
         state.capped_levels = fit_capped_levels(x, CAPPED, k)
         state.dummy_levels = fit_one_hot_levels(state.capped_levels)
-    x = cap_categories(x, state.capped_levels)
-    x = one_hot(x, state.dummy_levels)
+    capped = cap_categories(x, state.capped_levels)
+    x = one_hot(capped, state.dummy_levels)
     dummies = [f"{c}_{v}" for c, vals in state.dummy_levels.items() for v in vals]
     candidates = usable + dummies
     x = x.select("id", "is_reincidencia_30d", "is_resolved", *[F.coalesce(quoted(c), F.lit(0)).alias(c) for c in candidates])
     if fitting:
-        state.feature_columns = non_constant(x, candidates)
+        varying = varying_levels(capped, CAPPED)
+        state.feature_columns = non_constant(x, usable) + [f"{c}_{v}" for c, vals in state.dummy_levels.items() for v in vals if v in varying[c]]
     for c in state.feature_columns:
         if c not in x.columns:
             x = x.withColumn(c, F.lit(0))

@@ -6,7 +6,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution (runtime re-planning, skew splitting,
 # partition coalescing) and Arrow for the few pandas steps.
@@ -50,6 +50,14 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return f"{_base_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and return the written table. Later steps read the files, so a
+    lost executor costs no recomputation of what came before."""
+    path = shared_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def results_dir(spark: SparkSession, root: str) -> str:
     """The folder that keeps models, metrics, scores, insights and triage results from run to run.
 
