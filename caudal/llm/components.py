@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = stored(pairs.where("real").select("node", "root").distinct(), "links")
     before = None
     while True:
-        now = pairs.agg(F.count("*"), F.sum(F.xxhash64("node", "root") % 1_000_003)).first()
+        now = pairs.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
         if now == before or not now[0]:
             return pairs
         before = now

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from caudal.llm.arrays import blocks, text_bytes
 
 SYMBOLS = 256
+TRIPLES = 1 << 14  # distinct letter triples that are bound at once, some 64 MB
 UNKNOWN = "und"
 
 
@@ -55,12 +56,15 @@ def profiles(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             triples = (marks[:-2] << 16) | (marks[1:-1] << 8) | marks[2:]
             found.append(np.unique(triples, return_counts=True))
         known, places = np.unique(np.concatenate([x[0] for x in found]), return_inverse=True)
-        bound = vectors[0][known >> 16] * vectors[1][known >> 8 & 255] * vectors[2][known & 255]
-        bound, at = bound.astype(np.float32), 0
-        for row, (triples, counts) in enumerate(found):
-            if len(triples):
-                block[row] = counts.astype(np.float32) @ bound[places[at : at + len(triples)]]
-            at += len(triples)
+        ends = np.cumsum([len(x[0]) for x in found])
+        for low in range(0, len(known), TRIPLES):
+            part = known[low : low + TRIPLES]
+            bound = (vectors[0][part >> 16] * vectors[1][part >> 8 & 255] * vectors[2][part & 255]).astype(np.float32)
+            for row, (end, (triples, counts)) in enumerate(zip(ends, found)):
+                own = places[end - len(triples) : end] - low  # ascending
+                a, b = np.searchsorted(own, (0, len(part)))
+                if a < b:
+                    block[row] += counts[a:b].astype(np.float32) @ bound[own[a:b]]
         yield block
 
 

@@ -131,22 +131,24 @@ def enough_parts(counts: list[int], k: int) -> int:
 def best(queries: pa.Table, rows: pa.Table, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For every query id the k best rows other than its own, and their scores; ties to smaller ids.
 
-    Scores are compared in steps of 1e-12, as a product of matrices may round equal rows unequally,
-    and given as plain sums of products."""
+    A product of matrices finds the candidates. As it may round equal rows unequally, all rows within its
+    error of the k-th are compared again by plain sums of products, which alone decide."""
     order = np.argsort(rows["id"].to_numpy(), kind="stable")
     ids, points = rows["id"].to_numpy()[order], matrix(rows["vector"])[order]
     wanted, asked = queries["id"].to_numpy(), matrix(queries["vector"])
+    error = 4 * np.finfo(float).eps * points.shape[1] * np.linalg.norm(points, axis=1).max()
     for start in range(0, len(wanted), 256):
-        scores = np.round(asked[start : start + 256] @ points.T, 12)
-        for query, vector, row in zip(wanted[start : start + 256], asked[start : start + 256], scores):
+        products = asked[start : start + 256] @ points.T
+        for query, vector, row in zip(wanted[start : start + 256], asked[start : start + 256], products):
             row[ids == query] = -np.inf
             count = min(k, int((row > -np.inf).sum()))
             if not count:
                 continue
-            least = np.partition(row, len(row) - count)[len(row) - count]
-            above, equal = np.flatnonzero(row > least), np.flatnonzero(row == least)
-            chosen = np.concatenate([above, equal[: count - len(above)]])
-            yield query, ids[chosen], (points[chosen] * vector).sum(1)
+            near = np.flatnonzero(row >= np.partition(row, len(row) - count)[len(row) - count] - error * np.linalg.norm(vector))
+            near = near[row[near] > -np.inf]
+            scores = (points[near] * vector).sum(1)
+            chosen = np.argsort(-scores, kind="stable")[:count]
+            yield query, ids[near[chosen]], scores[chosen]
 
 
 def search(

@@ -154,18 +154,12 @@ def joined(labels: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
             labels = up
 
 
-def near_duplicates(
+def grouped(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, within: int = 2,
     shard_rows: int = 10_000, sample_rows: int = 50_000,
 ) -> DataFrame:
-    """One row per document: its id, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest
-    id among the documents that links of at most ``within`` bits lead to, its own included.
-
-    Null and empty texts have fingerprint zero and are linked like others. Repeated rows stay; a
-    document without an id takes part and gets the smallest id of its group, null if there is none.
-    Other columns are ignored, and an empty table gives an empty result. ``sample_rows`` bounds the
-    fingerprints from which the shards are planned; it changes their sizes, never the result.
-    """
+    """One row per document: ``id``, ``print``, the ``root`` fingerprint of its group and the smallest id in
+    that group, ``component_id``."""
     prints = stored(docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle).alias("print")), "prints")
     distinct = stored(prints.groupBy("print").agg(F.min("id").alias("id")), "distinct")
     total = distinct.count()
@@ -192,15 +186,37 @@ def near_duplicates(
     groups = connected_components(placed.groupBy("shard").applyInArrow(link, "a long, b long"))
     rooted = distinct.join(groups, distinct["print"] == groups["node"], "left").select("print", "id", F.coalesce("root", "print").alias("root"))
     least = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
-    named = rooted.join(least, "root").select("print", "component_id")
-    return prints.join(named, "print").select(
+    return prints.join(rooted.join(least, "root").select("print", "root", "component_id"), "print")
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+    """One row per document: its id, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest
+    id among the documents that links of at most ``within`` bits lead to, its own included.
+
+    Null and empty texts have fingerprint zero and are linked like others. Repeated rows stay; a
+    document without an id takes part and gets the smallest id of its group, null if there is none.
+    Other columns are ignored, and an empty table gives an empty result. ``settings`` are ``shingle`` (3
+    words), ``within`` (2 bits), ``shard_rows`` and ``sample_rows``, which bounds the fingerprints from
+    which the shards are planned; the last two change the shards' sizes, never the result.
+    """
+    return grouped(docs, id_col, text_col, **settings).select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
-def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """The documents that stay when each group of near duplicates keeps that with the smallest id.
-
-    All columns of ``docs`` stay. A document without an id stays, as nothing can name it."""
-    kept = near_duplicates(docs, id_col, text_col, **settings).where(F.col(id_col) != F.col("component_id"))
-    return docs.join(kept.select(F.col(id_col).alias("__gone")).distinct(), F.col(id_col) == F.col("__gone"), "left_anti")
+def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, **settings) -> DataFrame:
+    """The documents that stay when each group of near duplicates keeps one, that with the smallest id.
+
+    All columns of ``docs`` stay. A document without an id stays, as nothing can name it. Ids need not be
+    unique: rows that share one are told apart by their fingerprints, so a text is only ever dropped for one
+    like it, and of repeated rows one stays."""
+    found = grouped(docs, id_col, text_col, shingle, **settings).where(F.col("id").isNotNull())
+    by_id = found.groupBy("id").agg(F.count("*").alias("rows"), F.max(F.col("id") != F.col("component_id")).alias("gone"))
+    named = stored(by_id.where("gone or rows > 1").select(F.col("id").alias("__id"), "rows"), "named")
+    plain = docs.join(named, F.col(id_col) == F.col("__id"), "left_anti")
+    repeated = named.where("rows > 1").select("__id")
+    if repeated.isEmpty():
+        return plain
+    rows = docs.join(repeated, F.col(id_col) == F.col("__id")).withColumn("__print", fingerprints(F.col(text_col), shingle))
+    kept = found.where("id = component_id").select(F.col("id").alias("__id"), F.col("print").alias("__print"), F.col("root").alias("__root")).distinct()
+    return plain.unionByName(rows.join(kept, ["__id", "__print"]).dropDuplicates(["__root"]).select(*docs.columns))

@@ -2,8 +2,9 @@
 
 Of all sequences of 16 bytes in a text, those count whose smallest inner sequence of 8 bytes (in hash
 order) lies at either edge. Whether one counts depends on its own bytes alone, so a passage gives the
-same anchors wherever it stands. A fingerprint keeps the anchors of smallest hash in text order; two
-fingerprints are compared by the anchors that both have in the same order.
+same anchors wherever it stands. A fingerprint keeps the anchors whose hash lies below a fixed threshold, in
+text order, so it grows with the text; two fingerprints are compared by the anchors that both have in the
+same order.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window as W
 
 from caudal.llm.arrays import blocks, text_bytes
 
 INNER, WHOLE = 8, 16
-KEPT = 64
+THRESHOLD = (1 << 32) // 32  # one anchor in 32, about one in 140 bytes of text
+LEAST = 64  # anchors of a text that has so many, whatever their hashes
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -42,8 +45,9 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, (mixed(order[at] + inner[at + INNER]) >> np.uint64(32)).astype(np.uint32)
 
 
-def fingerprint(text: Column | str, kept: int = KEPT) -> Column:
-    """Column of fingerprints: at most ``kept`` anchors of 8 hex digits each, in the order of the text.
+def fingerprint(text: Column | str) -> Column:
+    """Column of fingerprints: anchors of 8 hex digits each, in the order of the text. They are all distinct
+    anchors below the threshold, or the smallest ``LEAST`` where there are fewer.
 
     A text without an anchor, such as one under 16 bytes, has its own hash as the only one; null and
     empty texts have an empty fingerprint. Equal texts have equal fingerprints."""
@@ -59,6 +63,7 @@ def fingerprint(text: Column | str, kept: int = KEPT) -> Column:
             for row, (a, b) in enumerate(zip(from_, upto)):
                 if a < b:
                     values, places = np.unique(hashes[a:b], return_index=True)
+                    kept = max(LEAST, int(np.searchsorted(values, THRESHOLD)))
                     found.append(values[:kept][np.argsort(places[:kept])].astype(">u4").tobytes().hex())
                 else:
                     short = data[start + bounds[row] : start + bounds[row + 1]]
@@ -75,19 +80,27 @@ def hash_short(text: bytes) -> int:
     return int(value[0] >> np.uint64(32))
 
 
-def compare(one: str, other: str, kept: int = KEPT) -> float:
+def complete_upto(anchors: np.ndarray) -> int:
+    """Largest hash up to which a fingerprint holds all anchors of its text."""
+    return 1 << 32 if len(anchors) < LEAST else max(THRESHOLD - 1, int(anchors.max()))
+
+
+def compare(one: str, other: str) -> float:
     """Estimated share, from 0 to 1, that two texts have in common, from their fingerprints.
 
-    Of the smallest anchors of both together, it counts those that both have, in the same order."""
+    Of the anchors up to the hash to which both are complete, it counts those that both have, in the same
+    order."""
     if one == other:
         return 1.0
     a, b = (np.frombuffer(bytes.fromhex(x), ">u4").astype(np.int64) for x in (one, other))
-    both = np.union1d(a, b)[:kept]
     if not len(a) or not len(b):
         return 0.0
-    place = {x: i for i, x in enumerate(b.tolist()) if x <= both[-1]}
+    upto = min(complete_upto(a), complete_upto(b))
+    a, b = a[a <= upto], b[b <= upto]
+    both = np.union1d(a, b)
+    place = {x: i for i, x in enumerate(b.tolist())}
     rising: list[int] = []  # longest run of shared anchors in the same order
-    for x in a.tolist():
+    for x in a[np.isin(a, b)].tolist():
         if (i := place.get(x)) is not None:
             at = bisect_left(rising, i)
             rising[at : at + 1] = [i]
@@ -95,10 +108,31 @@ def compare(one: str, other: str, kept: int = KEPT) -> float:
     return 2 * share / (1 + share)
 
 
-def likeness(one: Column | str, other: Column | str, kept: int = KEPT) -> Column:
+def likeness(one: Column | str, other: Column | str) -> Column:
     """Column with ``compare`` of two fingerprint columns; a null fingerprint counts as empty."""
 
     def compute(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array([compare(a or "", b or "", kept) for a, b in zip(ones.to_pylist(), others.to_pylist())], pa.float64())
+        return pa.array([compare(a or "", b or "") for a, b in zip(ones.to_pylist(), others.to_pylist())], pa.float64())
 
     return F.arrow_udf(compute, "double")(one, other)
+
+
+def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", slice_rows: int = 2_048, most_slices: int = 10_000) -> DataFrame:
+    """``id``, ``text`` and ``next_text``, that of the next larger id; after the last comes the first.
+
+    Null texts are empty. Rows with the same id follow each other by text, and rows without an id come
+    first. Ids are cut into even ranges of about ``slice_rows`` rows, ``most_slices`` at most; a task orders
+    one range, and only the first text of each is looked up from outside."""
+    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    rows, low, high = docs.agg(F.count("*"), F.min("id"), F.max("id")).first()
+    low, high = (low, high) if low is not None else (0, 0)
+    width = (high - low) // max(1, min(most_slices, rows // slice_rows)) + 1
+    docs = docs.withColumn("slice", F.coalesce(F.expr(f"(id - {low}) div {width}"), F.lit(-1).cast("long")))
+    place = F.struct("id", "text")  # nulls first
+    firsts = docs.groupBy("slice").agg(F.min(place)["text"].alias("first_text"))
+    order = W.orderBy("slice")
+    after = F.coalesce(F.lead("slice").over(order), F.first("slice").over(order.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)))
+    slices = firsts.select(F.col("slice"), after.alias("after"))
+    slices = slices.join(firsts.select(F.col("slice").alias("after"), "first_text"), "after").select("slice", "first_text")
+    following = F.lead("text").over(W.partitionBy("slice").orderBy("id", "text"))
+    return docs.withColumn("next_text", following).join(slices, "slice").select("id", "text", F.coalesce("next_text", "first_text").alias("next_text"))

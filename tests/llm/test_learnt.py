@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from caudal.llm import language, quality
 
 COMMON = {"en": "the and of to in is that for with was", "de": "der die und in den von zu das mit sich", "es": "el la de que y en los se del las"}
@@ -27,6 +30,15 @@ def test_language_of_unseen_texts(spark):
     assert docs.select(nothing.predict("text").lang.alias("lang")).distinct().collect() == [("und",)]
 
 
+def test_profiles_do_not_depend_on_how_many_triples_are_bound_at_once(monkeypatch):
+    rng = random.Random(7)
+    texts = pa.array(["".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(n)) for n in (0, 5, 900, 40)])
+    (whole,) = language.profiles(texts, 64)
+    monkeypatch.setattr(language, "TRIPLES", 37)
+    (parts,) = language.profiles(texts, 64)
+    assert np.array_equal(whole, parts) and whole.any(1).tolist() == [False, True, True, True]
+
+
 def test_rare_languages_are_learnt_from_all_their_rows(spark):
     rng = random.Random(5)
     rare = [(made_up_text(rng, "de", 30), "de") for _ in range(3)]

@@ -52,3 +52,18 @@ def test_small_parts_still_give_k_rows(spark):
     found = neighbours.search(df, df.where("vec_id % 20 = 0"), k=20).groupBy("query_id").count().collect()
     assert len(found) == 20 and all(r["count"] == 20 for r in found)
     assert neighbours.enough_parts([10, 30, 5, 0], 20) == 4 and neighbours.enough_parts([50, 30, 40], 20) == 1
+
+
+def test_order_does_not_depend_on_length(spark):
+    rng = np.random.default_rng(9)
+    points = rng.standard_normal((600, 12))
+    for factor in (1.0, 1e-7, 1e7):
+        scaled = points * factor
+        df = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(scaled)], "vec_id long, embedding array<double>, score string")
+        got = {}
+        for r in neighbours.search(df, df.where("vec_id % 20 = 0"), k=5, depth=0).collect():
+            got.setdefault(r.query_id, {})[r.rank] = r.vec_id
+        for query, ranks in got.items():
+            scores = (scaled * scaled[query]).sum(1)
+            want = [i for i in np.lexsort((np.arange(600), -scores)) if i != query][:5]
+            assert [ranks[r] for r in range(1, 6)] == want

@@ -86,3 +86,11 @@ def test_components_of_long_chains_and_stars(spark):
     got = dict(connected_components(spark.createDataFrame(links, "x long, y long")).collect())
     want = {i: 0 for i in range(1, 61)} | {i: 100 for i in range(101, 400)} | {500: 499}
     assert got == want
+
+
+def test_repeated_ids_lose_no_text(spark):
+    one, other = "a b c d e f", "quite another text stands here"
+    rows = [(2, one), (4, one), (4, other), (6, other + " now and then it goes on"), (6, other + " now and then it goes on"), (None, one), (None, one)]
+    kept = simhash.keep_one(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, root string"))
+    assert kept.columns == ["doc_id", "text", "root"]
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == sorted([("2", one), ("4", other), ("6", rows[3][1]), ("None", one), ("None", one)])
