@@ -11,14 +11,15 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from caudal.functions.exprs import ts_literal, utc_date
 from caudal.operators import hotspots as hotspot_ops
-from caudal.operators import alerts, features, forecast, incidents, lookup, model, monitoring, recurrence, reports, selection, teams, text, triage
-from caudal.plans import briefs, training
+from caudal.operators import alerts, features, forecast, harmonize, history, incidents, lookup, maintenance, model, monitoring, recurrence, reports, selection, teams, text, triage
+from caudal.plans import backtest, briefs, training
 from caudal.plans import triage as triage_plan
 from caudal.sources import demands, exports, sinks
-from caudal.session import results_dir, shared_dir
+from caudal.session import results_dir, shared_dir, written
 from caudal.sources.tables import LOAD_DAY, TICKET_COLUMNS, load, read_stored, table_state
 
 
@@ -192,6 +193,11 @@ def current_tickets(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def harmonized_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Write the tickets with one spelling per name as a ticket table that the reports can read."""
+    return written(harmonize.harmonize(_tickets(spark, root)).select(*TICKET_COLUMNS), "harmonized-tickets")
+
+
 def text_summary(spark: SparkSession, root: str) -> DataFrame:
     return text.text_summary(_tickets(spark, root, heavy=True))
 
@@ -333,6 +339,29 @@ def triage_demands(spark: SparkSession, root: str) -> DataFrame:
     return found
 
 
+def demand_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each demand belongs to a network incident under way on its street."""
+    found = triage.demand_incidents(triage.street_search_term(_demands(spark, root)), _tickets(spark, root))
+    return found.select("batch_id", "pos", "em_incidente", *triage.INCIDENT_FIELDS)
+
+
+def triage_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How often each recommendation of the triage would have been followed by recurrence."""
+    return backtest.triage_backtest(_tickets(spark, root))
+
+
+def maintenance_priorities(spark: SparkSession, root: str) -> DataFrame:
+    """Streets where most failures are expected in the next 30 days, beside 12 past lists."""
+    return maintenance.maintenance_priorities(_tickets(spark, root, heavy=True))
+
+
+def update_kpi_history(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures by load month, from the lasting state brought up to date with newly loaded tickets."""
+    path = f"{results_dir(spark, root)}/kpi_state"
+    history.add_new_loads(_tickets(spark, root), path)
+    return history.kpi_history(spark.read.parquet(path))
+
+
 def operational_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Locations with repeated recent tickets, for the engineers' alert sheet."""
     return alerts.operational_alerts(_tickets(spark, root), load(spark, root, "prediction_log"))
@@ -557,9 +586,11 @@ def export_rejects(spark: SparkSession, root: str) -> DataFrame:
 # Briefs ---------------------------------------------------------------------------------------------
 
 
-def operations_brief(spark: SparkSession, root: str, at: datetime | None = None) -> DataFrame:
-    """The operations brief, also added as an active insight to the lasting insight table."""
-    brief = briefs.operations_brief(_tickets(spark, root, heavy=True), load(spark, root, "prediction_log"))
+def operations_brief(spark: SparkSession, root: str, at: datetime | None = None, predictions: DataFrame | None = None) -> DataFrame:
+    """The operations brief, also added as an active insight to the lasting insight table. It lists the newest
+    of ``predictions``, by default those of the prediction log."""
+    predictions = load(spark, root, "prediction_log") if predictions is None else predictions
+    brief = briefs.operations_brief(_tickets(spark, root, heavy=True), predictions)
     path = shared_dir(spark, "brief")
     brief.write.parquet(path)
     saved = spark.read.parquet(path)
@@ -576,6 +607,20 @@ def status_brief(spark: SparkSession, root: str) -> DataFrame:
     return briefs.status_brief(_tickets(spark, root, heavy=True), load(spark, root, "insight_log"))
 
 
+def refreshed_brief(spark: SparkSession, root: str, at: datetime = datetime(2025, 1, 6, 9, tzinfo=timezone.utc)) -> DataFrame:
+    """Score all tickets, store the scores beside earlier ones, then save an operations brief on them.
+
+    Returns the predictions that the saved brief lists, in its order."""
+    store = f"{shared_dir(spark, 'predictions')}/prediction_log"
+    load(spark, root, "prediction_log").write.parquet(f"{store}/run=earlier")
+    t = _tickets(spark, root, heavy=True)
+    training.score_tickets(t, _stored_models(spark, root), history=t, log_path=store, at=at)
+    brief = operations_brief(spark, root, at, spark.read.parquet(store).drop("run"))
+    columns = load(spark, root, "prediction_log").schema
+    listed = F.from_json("predicoes", ArrayType(columns), briefs.JSON_OPTIONS)
+    return brief.select(F.posexplode(listed).alias("i", "p")).select((F.col("i") + 1).alias("posicao"), "p.*")
+
+
 def incident_counts(spark: SparkSession, root: str) -> DataFrame:
     """Side output of the incident feed: incidents per severity."""
     return incidents.incident_counts(incidents.network_incidents(_tickets(spark, root)))
@@ -610,7 +655,8 @@ def refresh(spark: SparkSession, root: str, at: datetime) -> list[tuple[datetime
         train_recurrence_model(spark, root, at)
     score_tickets(spark, root, at)
     triage_demands(spark, root)
-    operations_brief(spark, root, at)
+    earlier, scored = load(spark, root, "prediction_log"), spark.read.parquet(f"{kept}/prediction_log")
+    operations_brief(spark, root, at, earlier.unionByName(scored.select(*earlier.columns)))
     return [(at, name, rows - before[name], rows) for name, rows in _lasting_rows(spark, kept).items()]
 
 

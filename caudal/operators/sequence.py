@@ -9,6 +9,7 @@ a small per-(key, slice) summary whose size is bounded by the number of slices,
 * ``count_in_lookback``: how many rows of the same key fall in a time range before each row,
   computed from exact prefix counts C(x) = #rows with time <= x, so no range window spans a key.
 * ``first_at_or_after``: the earliest time of the same key at least so much later than each row.
+* ``counts_upto``: how many events of a key lie up to the times asked for.
 """
 
 from __future__ import annotations
@@ -132,3 +133,22 @@ def first_at_or_after(
     firsts = firsts.select("_k", "_s", F.min("_first").over(next_slices).alias("_next"))
     found = points.where(F.col("_row").isNotNull()).join(firsts, ["_k", "_s"])
     return found.select("_row.*", F.coalesce("_in", "_next").alias(out))
+
+
+def counts_upto(events: DataFrame, probes: DataFrame, out: str, slice_micros: int = LOOKBACK_SLICE_MICROS) -> DataFrame:
+    """``probes`` with ``out``: how many ``events`` of the same ``key`` have a time ``us`` (epoch microseconds)
+    up to the probe's own.
+
+    Both are ordered together inside (key, time slice) partitions, and a running total per slice adds what
+    lies before. ``key`` and ``us`` must not be null."""
+    asked = F.struct(*probes.columns)
+    points = events.select("key", "us", F.lit(1).alias("_ev")).unionByName(
+        probes.select("key", "us", F.lit(0).alias("_ev"), asked.alias("_probe")), allowMissingColumns=True
+    ).withColumn("_s", _slice_of(F.col("us"), slice_micros))
+    inside = Window.partitionBy("key", "_s").orderBy("us", F.col("_ev").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    points = points.withColumn("_in", F.sum("_ev").over(inside))
+    before = Window.partitionBy("key").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    slices = points.groupBy("key", "_s").agg(F.sum("_ev").alias("_n"))
+    slices = slices.select("key", "_s", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    found = points.where("_probe is not null").join(slices, ["key", "_s"])
+    return found.select("_probe.*", (F.col("_in") + F.col("_before")).alias(out))
