@@ -595,7 +595,7 @@ def operations_brief(spark: SparkSession, root: str, at: datetime | None = None,
     brief.write.parquet(path)
     saved = spark.read.parquet(path)
     insight = briefs.brief_as_insight(saved, "operations_brief", "Brief operacional", at)
-    insight.write.mode("append").parquet(f"{results_dir(spark, root)}/insight_log")
+    sinks.append_results(insight, f"{results_dir(spark, root)}/insight_log")
     return saved
 
 
