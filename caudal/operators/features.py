@@ -278,9 +278,9 @@ def build_features(
     x = resolved_flag(calendar_features(normalize_categories(enriched)))
     # The notes and other texts end here: what follows carries keys and numbers only.
     x = model_category(x).select("id", "matricula", *CAPPED, *NUMBERS)
+    # Later steps read these rows several times, so they are written once, to the shared folder.
+    x = written(x, "ticket-features")
     if fitting:
-        # The fitted steps read these rows several times, so they are written once, to the shared folder.
-        x = written(x, "ticket-features")
         state.median = fit_hours_median(x)
         state.location_counts = fit_location_counts(x)
         state.frequency_tables = fit_frequency_tables(x)
