@@ -7,6 +7,7 @@ library's operators with their default parameters and select the published outpu
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql.types import ArrayType
 from caudal.functions.exprs import ts_literal, utc_date
 from caudal.operators import hotspots as hotspot_ops
 from caudal.operators import alerts, features, forecast, harmonize, history, incidents, lookup, maintenance, model, monitoring, recurrence, reports, selection, teams, text, triage
-from caudal.plans import backtest, briefs, training
+from caudal.plans import backtest, briefs, training, validation
 from caudal.plans import triage as triage_plan
 from caudal.sources import demands, exports, sinks
 from caudal.session import results_dir, shared_dir, written
@@ -553,6 +554,11 @@ def prediction_monitoring(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.prediction_monitoring(load(spark, root, "prediction_log"), _tickets(spark, root))
 
 
+def rolling_validation(spark: SparkSession, root: str, months: Sequence[str] = ("2024-09", "2024-10", "2024-11")) -> DataFrame:
+    """The recurrence model tested month by month, each time trained on what was known before."""
+    return validation.rolling_validation(_tickets(spark, root, heavy=True), months, TRAINING_TREES)
+
+
 # Loading --------------------------------------------------------------------------------------------
 
 

@@ -257,6 +257,21 @@ def sequence_features(t: DataFrame, history: DataFrame | None = None) -> DataFra
     return t.join(seq, "id", "left")
 
 
+def ticket_rows(t: DataFrame) -> DataFrame:
+    """What the feature build needs of each ticket on its own: keys, normalised categories and numbers.
+
+    Nothing here depends on other tickets. The rows are written once to the shared folder, as later steps
+    read them several times; notes and other texts stay behind."""
+    if "matricula" not in t.columns:
+        t = t.withColumn("matricula", F.lit(None).cast("string"))
+    raw = t.withColumns({"_raw_tipo": F.col("tipo"), "_raw_especificacao": F.col("especificacao")})
+    enriched = reports.enrich_tickets(raw).select(
+        *raw.columns, F.coalesce("mes_numero", F.lit(0)).alias("mes_numero"), F.coalesce("ano", F.lit(0)).alias("ano")
+    )
+    x = resolved_flag(calendar_features(normalize_categories(enriched)))
+    return written(model_category(x).select("id", "matricula", *CAPPED, *NUMBERS), "ticket-features")
+
+
 def build_features(
     t: DataFrame, state: FeatureState | None = None, history: DataFrame | None = None, k: int = 30
 ) -> tuple[DataFrame, FeatureState]:
@@ -267,19 +282,15 @@ def build_features(
     Tickets without an account column get no features that need one.
     """
     usable = [c for c in BASE_FEATURES if "matricula" in t.columns or c not in ACCOUNT_FEATURES]
-    if "matricula" not in t.columns:
-        t = t.withColumn("matricula", F.lit(None).cast("string"))
+    return features_of(ticket_rows(t), state, history, k, usable)
+
+
+def features_of(
+    x: DataFrame, state: FeatureState | None = None, history: DataFrame | None = None, k: int = 30, usable: list[str] = BASE_FEATURES
+) -> tuple[DataFrame, FeatureState]:
+    """As ``build_features``, from rows of ``ticket_rows``."""
     fitting = state is None
     state = state or FeatureState()
-    raw = t.withColumns({"_raw_tipo": F.col("tipo"), "_raw_especificacao": F.col("especificacao")})
-    enriched = reports.enrich_tickets(raw).select(
-        *raw.columns, F.coalesce("mes_numero", F.lit(0)).alias("mes_numero"), F.coalesce("ano", F.lit(0)).alias("ano")
-    )
-    x = resolved_flag(calendar_features(normalize_categories(enriched)))
-    # The notes and other texts end here: what follows carries keys and numbers only.
-    x = model_category(x).select("id", "matricula", *CAPPED, *NUMBERS)
-    # Later steps read these rows several times, so they are written once, to the shared folder.
-    x = written(x, "ticket-features")
     if fitting:
         state.median = fit_hours_median(x)
         state.location_counts = fit_location_counts(x)
