@@ -2,9 +2,11 @@
 
 MinHash signatures of overlapping text windows are compared in bands with those of the templates. A
 window is little longer than the template, so one that holds the notice is similar to it at least to a
-known degree, and the number of bands follows from that degree. Candidates are then checked exactly: a
-notice is found where a window contains at least 80 % of the template's five-word shingles. Texts that
-hold too few of a template's shingles for that are left out before.
+known degree, and the number of bands follows from that degree. The templates that the bands retrieve are
+then checked exactly: a notice is found where a window contains at least 80 % of the template's five-word
+shingles. Texts that hold fewer template shingles than any template needs are left out before.
+
+Tags like ``SPDX-License-Identifier: MIT`` are too short for shingles and read as they stand.
 
 Licences share passages (BSD with two and three clauses, GPL and AGPL). A passage counts for the template
 that explains it best.
@@ -71,6 +73,13 @@ HEADERS = {
     "LGPL-3.0 header": GNU.format("library", LGPL, "3"),
     "AGPL-3.0 header": GNU.format("program", AGPL, "3"),
     "AGPL-3.0 only": ONLY.format(AGPL, "3"),
+} | {
+    f"{name} line": f"licensed under the {title}"
+    for name, title in {
+        "MIT": "MIT License", "ISC": "ISC License", "BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License",
+        "Apache-2.0": "Apache License 2.0", "MPL-2.0": "Mozilla Public License 2.0", "GPL-2.0": "GNU General Public License v2.0",
+        "GPL-3.0": "GNU General Public License v3.0",
+    }.items()
 } | {
     f"CC-{short}-{version} {kind}": text
     for short, name in {
@@ -94,6 +103,7 @@ PLACES = _rng.integers(0, 1 << 62, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 PERMUTATIONS = _rng.integers(0, 1 << 62, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 WORD = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+TAG = re.compile(rb"SPDX-License-Identifier:[ \t]*([A-Za-z0-9][A-Za-z0-9.+-]*)")
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -182,6 +192,7 @@ class Templates:
         self.shingles = {name: {*shingles(words_of(text.encode()))} for name, text in templates.items()}
         self.hashes = {name: np.unique(shingle_hashes(np.frombuffer(text.encode(), np.uint8), np.zeros(1, int))[2]) for name, text in templates.items()}
         self.every = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.hashes.values()]))
+        self.fewest = min((math.ceil(CONTAINED * len(x)) for x in self.hashes.values()), default=1)
         self.seen = np.zeros(1 << 22, bool)  # by the upper bits of a hash: whether a template may have it
         self.seen[self.every >> np.uint64(42)] = True
         self.marks = {}
@@ -214,36 +225,38 @@ class Find:
 
 def find_notices(data: np.ndarray, offsets: np.ndarray, known: Templates) -> list[list[dict]]:
     """The notices in each of some texts that lie end to end."""
-    found: list[list[dict]] = [[] for _ in offsets[1:]]
+    found = [tagged(data[a:b].tobytes()) for a, b in zip(offsets, offsets[1:])]
     starts, ends, hashes = shingle_hashes(data, offsets)
     hits = np.flatnonzero(known.seen[hashes >> np.uint64(42)])
     hits = hits[np.isin(hashes[hits], known.every)]
-    if not len(hits):
-        return found
-    values, texts = hashes[hits], np.searchsorted(offsets, starts[hits], "right") - 1
-    possible = defaultdict(set)
-    for name, own in known.hashes.items():
-        held = np.bincount(texts[np.isin(values, own)], minlength=len(found))
-        for text in np.flatnonzero(held >= math.ceil(CONTAINED * len(own))):
-            possible[int(text)].add(name)
-    for text, names in possible.items():
+    shared = np.bincount(np.searchsorted(offsets, starts[hits], "right") - 1, minlength=len(found))
+    for text in np.flatnonzero(shared >= known.fewest):
         first, end = np.searchsorted(starts, offsets[text : text + 2])
         if end - first >= SHINGLE:
-            finds = search(data, starts[first:end], ends[first:end], hashes[first : end - SHINGLE + 1], names, known)
-            found[text] = described(finds, data, int(offsets[text]), starts[first:end], ends[first:end])
+            finds = search(data, starts[first:end], ends[first:end], hashes[first : end - SHINGLE + 1], known)
+            found[text] += described(finds, data, int(offsets[text]), starts[first:end], ends[first:end])
+            found[text].sort(key=lambda x: (x["start"], x["license"]))
     return found
 
 
-def search(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray, names: set[str], known: Templates) -> list[Find]:
-    """Finds of the templates ``names`` in one text, given its words and the hashes of its shingles."""
+def tagged(text: bytes) -> list[dict]:
+    """The licences that SPDX tags in a text name."""
+    return [
+        {"license": x[1].decode(), "containment": 1.0, "start": len(text[: x.start()].decode()), "passage": x[0].decode()}
+        for x in TAG.finditer(text)
+    ]
+
+
+def search(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray, known: Templates) -> list[Find]:
+    """Templates that the bands retrieve for one text and that prove to be there, given its words and the hashes of its shingles."""
     text = shingles([data[a:b].tobytes().lower() for a, b in zip(starts, ends)])
     found = []
     for group in known.groups:
-        chosen = [name for name in group.names if name in names]
         candidates = set()
-        for band in range(group.bands if chosen else 0):
-            keys = group.keys(hashes, band)
-            candidates |= {(name, int(at) * group.stride) for name in chosen for at in np.flatnonzero(keys == known.marks[name][band])}
+        for band in range(group.bands):
+            keys, marks = group.keys(hashes, band), {name: known.marks[name][band] for name in group.names}
+            for at in np.flatnonzero(np.isin(keys, [*marks.values()])):
+                candidates |= {(name, int(at) * group.stride) for name, mark in marks.items() if mark == keys[at]}
         for name, first in sorted(candidates):
             wanted = known.shingles[name]
             places = [i for i in range(first, min(first + group.size, len(text))) if text[i] in wanted]

@@ -57,26 +57,23 @@ def field(name: str) -> Column:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record: ``page_id`` and ``refers_to`` as text, ``record_type``, ``url``, the exact
-    ``header``, and the ``payload`` with its ``payload_bytes`` and ``payload_digest``.
+    """Every original record, put together again from its header and its payload: ``record``, its bytes, and
+    what they say: ``page_id`` and ``refers_to`` as text, ``record_type``, ``url``, the exact ``header``,
+    and the ``payload`` with its ``payload_bytes`` and ``payload_digest``.
 
-    A revisit gets the payload that it refers to. Reading fails if stored bytes do not have the digest
-    under which they are kept."""
+    The payload of a response is cut out of the record; a revisit has none of its own and gets the one that
+    it refers to. Reading fails if a payload does not have the digest that the record names."""
+    payloads = spark.read.parquet(f"{path}/payloads").select("digest", F.col("payload").alias("stored"))
+    headers = spark.read.parquet(f"{path}/headers").withColumn("digest", F.substring_index(field("WARC-Payload-Digest"), ":", -1))
+    head, end, revisit = F.encode("header", "UTF-8"), F.encode(F.lit("\r\n\r\n"), "UTF-8"), field("WARC-Type") == "revisit"
+    body = F.when(revisit, F.encode(F.lit(""), "UTF-8")).otherwise(F.col("stored"))
+    records = headers.join(payloads, "digest").withColumn("record", F.concat(head, body, end))
+    size = field("Content-Length").cast("int") - len(HTTP)
+    records = records.withColumn("payload", F.when(revisit, F.col("stored")).otherwise(F.substring("record", F.octet_length("header") + 1, size)))
+    page = lambda name: F.nullif(F.regexp_extract(field(name), f"^<{RECORD}(.+)>$", 1), F.lit(""))
     actual = F.sha2("payload", 256)
-    payloads = spark.read.parquet(f"{path}/payloads").select(
-        "digest", "payload", F.octet_length("payload").cast("long").alias("payload_bytes"),
+    return records.select(
+        page("WARC-Record-ID").alias("page_id"), field("WARC-Type").alias("record_type"), page("WARC-Refers-To").alias("refers_to"),
+        field("WARC-Target-URI").alias("url"), "header", "record", "payload", F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.when(actual == F.col("digest"), actual).otherwise(F.raise_error(F.concat(F.lit("damaged payload "), "digest"))).alias("payload_digest"),
     )
-    page = lambda name: F.regexp_extract(field(name), f"^<{RECORD}(.+)>$", 1)
-    headers = spark.read.parquet(f"{path}/headers").select(
-        F.nullif(page("WARC-Record-ID"), F.lit("")).alias("page_id"), field("WARC-Type").alias("record_type"),
-        F.nullif(page("WARC-Refers-To"), F.lit("")).alias("refers_to"), field("WARC-Target-URI").alias("url"), "header",
-        F.substring_index(field("WARC-Payload-Digest"), ":", -1).alias("digest"),
-    )
-    return headers.join(payloads, "digest").drop("digest")
-
-
-def record_bytes(archive: DataFrame) -> DataFrame:
-    """``page_id`` and ``record``, the bytes of each original WARC record, from ``read_archive``."""
-    body = F.when(F.col("record_type") == "revisit", F.encode(F.lit(""), "UTF-8")).otherwise(F.col("payload"))
-    return archive.select("page_id", F.concat(F.encode("header", "UTF-8"), body, F.encode(F.lit("\r\n\r\n"), "UTF-8")).alias("record"))

@@ -68,6 +68,9 @@ def test_finds_notices_as_works_carry_them(spark):
         (["CC-BY-4.0"], "This work is licensed under a Creative Commons Attribution 4.0 International License."),
         (["CC-BY-SA-3.0"], "Text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License."),
         (["BSD-3-Clause"], texts["BSD-3-Clause"].replace("copyright holder", "Harbour Institute")),
+        (["MIT"], "This program is licensed under the MIT License."),
+        (["BSD-3-Clause"], "Licensed under the BSD 3-Clause License (see the file LICENSE)."),
+        (["MIT", "Apache-2.0"], "// SPDX-License-Identifier: MIT\n# SPDX-License-Identifier: Apache-2.0"),
         (["MIT", "ISC"], PERMISSION + "\n\n" + texts["ISC"]),
         (["GPL-3.0", "MIT"], GNU_HEADER.format(general, 3) + "\n" + PERMISSION),
         ([], "The licence of this harbour is granted by the town, free of charge, to any person with a boat."),

@@ -24,7 +24,7 @@ def test_round_trip_of_records(spark):
         assert r.payload_digest == hashlib.sha256(payload).hexdigest()
         assert (r.record_type, r.refers_to) == {5: ("revisit", "3"), 9: ("revisit", "3"), None: ("revisit", "7")}.get(page, ("response", None))
         assert r.url == (url and url.replace("\r\n", ""))
-    for r in warc.record_bytes(read).collect():
+    for r in got.values():
         header, _, block = bytes(r.record).partition(b"\r\n\r\n")
         size = int(re.search(rb"Content-Length: (\d+)", header)[1])
         assert block[size:] == b"\r\n\r\n" and header.startswith(b"WARC/1.1\r\nWARC-Type: ")
