@@ -4,7 +4,7 @@ MinHash signatures of overlapping text windows are compared in bands with those
 window is little longer than the template, so one that holds the notice is similar to it at least to a
 known degree, and the number of bands follows from that degree. The templates that the bands retrieve are
 then checked exactly: a notice is found where a window contains at least 80 % of the template's five-word
-shingles. Texts that hold fewer template shingles than any template needs are left out before.
+shingles. Templates that need more shingles than a text shares with all of them together are not looked for.
 
 Tags like ``SPDX-License-Identifier: MIT`` are too short for shingles and read as they stand.
 
@@ -143,12 +143,14 @@ def window_minima(hashes: np.ndarray, permutation: int, size: int, stride: int)
 
 @dataclass(frozen=True)
 class Band:
-    """Templates of similar length: window size and stride in shingles, number of bands of two minima."""
+    """Templates of similar length: window size and stride in shingles, number of bands of two minima, and
+    the fewest shingles that a text must share to hold one of them."""
 
     names: list[str]
     size: int
     stride: int
     bands: int
+    fewest: int
 
     def keys(self, hashes: np.ndarray, band: int) -> np.ndarray:
         first, second = (window_minima(hashes, 2 * band + i, self.size, self.stride).astype(np.uint64) for i in (0, 1))
@@ -176,7 +178,7 @@ def plan(templates: dict[str, str]) -> list[Band]:
         held = [(n, math.ceil(CONTAINED * n)) for _, n in members]
         similar = min(h / (size + n - h) for n, h in held)
         bands = 1 if similar == 1 else math.ceil(math.log(MISSED) / math.log(1 - similar**2))
-        found.append(Band([name for name, _ in members], size, stride, bands))
+        found.append(Band([name for name, _ in members], size, stride, bands, min(h for _, h in held)))
     return found
 
 
@@ -192,7 +194,6 @@ class Templates:
         self.shingles = {name: {*shingles(words_of(text.encode()))} for name, text in templates.items()}
         self.hashes = {name: np.unique(shingle_hashes(np.frombuffer(text.encode(), np.uint8), np.zeros(1, int))[2]) for name, text in templates.items()}
         self.every = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.hashes.values()]))
-        self.fewest = min((math.ceil(CONTAINED * len(x)) for x in self.hashes.values()), default=1)
         self.seen = np.zeros(1 << 22, bool)  # by the upper bits of a hash: whether a template may have it
         self.seen[self.every >> np.uint64(42)] = True
         self.marks = {}
@@ -230,10 +231,10 @@ def find_notices(data: np.ndarray, offsets: np.ndarray, known: Templates) -> lis
     hits = np.flatnonzero(known.seen[hashes >> np.uint64(42)])
     hits = hits[np.isin(hashes[hits], known.every)]
     shared = np.bincount(np.searchsorted(offsets, starts[hits], "right") - 1, minlength=len(found))
-    for text in np.flatnonzero(shared >= known.fewest):
+    for text in np.flatnonzero(shared):
         first, end = np.searchsorted(starts, offsets[text : text + 2])
         if end - first >= SHINGLE:
-            finds = search(data, starts[first:end], ends[first:end], hashes[first : end - SHINGLE + 1], known)
+            finds = search(data, starts[first:end], ends[first:end], hashes[first : end - SHINGLE + 1], known, int(shared[text]))
             found[text] += described(finds, data, int(offsets[text]), starts[first:end], ends[first:end])
             found[text].sort(key=lambda x: (x["start"], x["license"]))
     return found
@@ -247,11 +248,12 @@ def tagged(text: bytes) -> list[dict]:
     ]
 
 
-def search(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray, known: Templates) -> list[Find]:
-    """Templates that the bands retrieve for one text and that prove to be there, given its words and the hashes of its shingles."""
+def search(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray, known: Templates, shared: int) -> list[Find]:
+    """Templates that the bands retrieve for one text and that prove to be there, given its words, the hashes of
+    its shingles, and how many of these any template has."""
     text = shingles([data[a:b].tobytes().lower() for a, b in zip(starts, ends)])
     found = []
-    for group in known.groups:
+    for group in (g for g in known.groups if g.fewest <= shared):
         candidates = set()
         for band in range(group.bands):
             keys, marks = group.keys(hashes, band), {name: known.marks[name][band] for name in group.names}
@@ -260,10 +262,10 @@ def search(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.nd
         for name, first in sorted(candidates):
             wanted = known.shingles[name]
             places = [i for i in range(first, min(first + group.size, len(text))) if text[i] in wanted]
-            shared = len({text[i] for i in places})
-            if shared >= CONTAINED * len(wanted):
+            held = len({text[i] for i in places})
+            if held >= CONTAINED * len(wanted):
                 alien = places[-1] - places[0] + 1 - len(places)
-                found.append(Find(name.partition(" ")[0], shared / len(wanted), places, 2 * shared - len(wanted) - alien))
+                found.append(Find(name.partition(" ")[0], held / len(wanted), places, 2 * held - len(wanted) - alien))
     return found
 
 
