@@ -8,11 +8,15 @@ executor never repeats more than one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caudal.llm import jobs, language, quality, simhash
 from caudal.llm.arrays import stored
 from caudal.sources.tables import load
 
+FAR = 0.2  # cosine with the nearest language; random letters stay below it, prose of 64 characters lies well above
+SHORT = 64  # characters; shorter texts hold too few letters to tell
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, learnt from the labelled ones, finds likelier good than bad."""
@@ -21,9 +25,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that the corpus names; texts without letters go."""
-    model = language.learn_languages(docs)
-    return docs.where(model.predict("text")["lang"] != language.UNKNOWN)
+    """Documents in one of the languages that the corpus names. Texts without letters go, and those whose
+    letters are far from every language, such as codes and random strings. Short texts get the benefit of the doubt."""
+    found = language.learn_languages(docs).predict("text")
+    return docs.where((found["lang"] != language.UNKNOWN) & ((found["score"] >= FAR) | (F.length("text") < SHORT)))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
