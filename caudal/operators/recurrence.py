@@ -3,7 +3,8 @@
 Only tickets of a valid account with a closing time take part in the ordered sequences; all others get
 the fixed defaults (0 prior tickets, 999 days, label 0) and are unioned back without a join. The
 sequences use ``caudal.operators.sequence`` so the account holding a large share of the tickets is
-split across tasks by time slice.
+split across tasks by time slice. Tickets read from a table that ``store_by_account`` wrote need no shuffle
+for that.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from caudal.functions.exprs import (
 )
 from caudal.operators.lookup import top_k, top_values_array
 from caudal.operators.sequence import count_in_lookback, neighbours
+from caudal.sources.tables import ACCOUNT_SLICE
 
 NO_PREVIOUS_DAYS = 999
 
@@ -33,7 +35,7 @@ def _split_sequenced(t: DataFrame) -> tuple[DataFrame, DataFrame]:
 def with_neighbours(t: DataFrame) -> DataFrame:
     """Adds prev_ts/prev_tie/next_ts/next_tie within the account's dated tickets in (closing, id) order."""
     seq, rest = _split_sequenced(t)
-    linked = neighbours(seq, "matricula", "data_encerramento", "id")
+    linked = neighbours(seq, "matricula", "data_encerramento", "id", stored_slice=ACCOUNT_SLICE if ACCOUNT_SLICE in t.columns else None)
     empty = {
         "prev_ts": F.lit(None).cast("timestamp"), "prev_tie": F.lit(None).cast("string"),
         "next_ts": F.lit(None).cast("timestamp"), "next_tie": F.lit(None).cast("string"),
@@ -87,7 +89,8 @@ def prior_ticket_count(t: DataFrame, days: int = 90) -> DataFrame:
 def account_gaps(t: DataFrame) -> DataFrame:
     """Per valid account: number of gaps, their sum and minimum (whole days between consecutive closings)."""
     seq, _ = _split_sequenced(t)
-    linked = neighbours(seq.select("id", "matricula", "data_encerramento"), "matricula", "data_encerramento", "id")
+    sliced = [ACCOUNT_SLICE] if ACCOUNT_SLICE in t.columns else []
+    linked = neighbours(seq.select("id", "matricula", "data_encerramento", *sliced), "matricula", "data_encerramento", "id", stored_slice=(sliced or [None])[0])
     gap = whole_days("data_encerramento", "prev_ts")
     return (
         linked.where(F.col("prev_ts").isNotNull())

@@ -32,7 +32,7 @@ def _slice_of(us_col, slice_micros: int):
 
 
 def neighbours(
-    df: DataFrame, key: str, ts: str, tie: str, slice_micros: int = DEFAULT_SLICE_MICROS
+    df: DataFrame, key: str, ts: str, tie: str, slice_micros: int = DEFAULT_SLICE_MICROS, stored_slice: str | None = None
 ) -> DataFrame:
     """Adds ``prev_ts``, ``prev_tie``, ``next_ts``, ``next_tie``: adjacent rows in (ts, tie) order per key.
 
@@ -40,19 +40,21 @@ def neighbours(
     over (key, slice); the first and last rows of a slice take the last row of the previous non-empty
     slice and the first row of the next one from a per-(key, slice) summary. The join back to the
     rows reuses the window's (key, slice) partitioning, so only the summary is shuffled for it.
+
+    ``stored_slice`` names a column that already numbers the slices in order of time. If the table is
+    bucketed by key and that column, the rows are not shuffled at all.
     """
-    us = micros(ts)
-    rows = df.withColumn("_slice", _slice_of(us, slice_micros)).withColumn(
-        "_pt", F.struct(us.alias("t"), F.col(tie).alias("i"))
-    )
-    w = Window.partitionBy(key, "_slice").orderBy("_pt")
+    us, part = micros(ts), stored_slice or "_slice"
+    rows = df if stored_slice else df.withColumn(part, _slice_of(us, slice_micros))
+    rows = rows.withColumn("_pt", F.struct(us.alias("t"), F.col(tie).alias("i")))
+    w = Window.partitionBy(key, part).orderBy("_pt")
     rows = rows.withColumn("_lag", F.lag("_pt").over(w)).withColumn("_lead", F.lead("_pt").over(w))
-    bounds = rows.groupBy(key, "_slice").agg(F.min("_pt").alias("_first"), F.max("_pt").alias("_last"))
-    ws = Window.partitionBy(key).orderBy("_slice")
+    bounds = rows.groupBy(key, part).agg(F.min("_pt").alias("_first"), F.max("_pt").alias("_last"))
+    ws = Window.partitionBy(key).orderBy(part)
     bounds = bounds.select(
-        key, "_slice", F.lag("_last").over(ws).alias("_pl"), F.lead("_first").over(ws).alias("_nf")
+        key, part, F.lag("_last").over(ws).alias("_pl"), F.lead("_first").over(ws).alias("_nf")
     )
-    out = rows.join(bounds, [key, "_slice"], "left")
+    out = rows.join(bounds, [key, part], "left").select(*rows.columns, "_pl", "_nf")
     prev = F.coalesce("_lag", "_pl")
     nxt = F.coalesce("_lead", "_nf")
     return out.withColumns(

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from caudal.functions.exprs import MICROS_PER_DAY
+
 # Ticket columns in their stored order.
 TICKET_COLUMNS = [
     "id", "ss", "os_numero", "tipo", "especificacao", "servico", "unidade_os", "matricula", "setor",
@@ -18,6 +20,9 @@ TICKET_COLUMNS = [
 # Day of load in UTC, by which stored ticket tables are cut into folders.
 LOAD_DAY = "dia_carga"
 
+# Number of the 30-day period of closing, by which tables bucketed by account split large accounts.
+ACCOUNT_SLICE = "periodo"
+
 TICKET_TYPES = {
     **{c: "string" for c in TICKET_COLUMNS},
     "data_encerramento": "timestamp",
@@ -88,6 +93,20 @@ def table_state(spark: SparkSession, root: str, name: str) -> tuple:
     return tuple(files.agg(F.count("path"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
+def store_by_account(t: DataFrame, name: str, path: str, buckets: int) -> DataFrame:
+    """Store tickets as catalog table ``name`` in the folder ``path``, bucketed by account and 30-day period of
+    closing, and return the stored table.
+
+    Tickets of an account and period lie in one bucket, in order of closing, so gaps between an account's
+    tickets are found without shuffling them. A period bounds what a large account adds to a bucket. Choose
+    ``buckets`` for files of some hundred MB. An existing table of that name is an error."""
+    period = F.floor(F.unix_micros("data_encerramento") / F.lit(30 * MICROS_PER_DAY)).cast("int")
+    rows = t.withColumn(ACCOUNT_SLICE, period).repartition(buckets, "matricula", ACCOUNT_SLICE)
+    writer = rows.write.bucketBy(buckets, "matricula", ACCOUNT_SLICE).sortBy("matricula", ACCOUNT_SLICE, "data_encerramento")
+    writer.option("path", path).format("parquet").saveAsTable(name)
+    return t.sparkSession.table(name)
+
+
 def tickets(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "tickets")
 
