@@ -342,8 +342,8 @@ def opened(vocabulary: str, lexicon: str) -> tuple[Merges, Lexicon]:
     return merges, Lexicon(SparkFiles.get(lexicon), merges)
 
 
-def frequent_words(docs: DataFrame, text_col: str, words: int, sample_rows: int) -> list[bytes]:
-    """The most frequent words of about ``sample_rows`` texts drawn by chance with a fixed seed."""
+def frequent_words(docs: DataFrame, text_col: str, words: int, sample_rows: int | None = None) -> list[bytes]:
+    """The most frequent words of all texts, or of about ``sample_rows`` texts drawn by chance with a fixed seed."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -356,15 +356,17 @@ def frequent_words(docs: DataFrame, text_col: str, words: int, sample_rows: int)
                 counts.update(whole[a:b] for a, b in zip(starts.tolist(), ends) if b - a <= 32)
             yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
-    share = min(1.0, sample_rows / max(1, docs.count()))
-    counts = docs.select(text_col).sample(share, seed=1).mapInArrow(count, "word binary, n long")
+    texts = docs.select(text_col)
+    if sample_rows is not None:
+        texts = texts.sample(min(1.0, sample_rows / max(1, docs.count())), seed=1)
+    counts = texts.mapInArrow(count, "word binary, n long")
     top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(words)
     return [bytes(r.word) for r in top.collect()]
 
 
-def build_codec(docs: DataFrame, vocabulary: str, text_col: str = "text", words: int = 60_000, sample_rows: int = 10_000) -> Codec:
+def build_codec(docs: DataFrame, vocabulary: str, text_col: str = "text", words: int = 60_000, sample_rows: int | None = None) -> Codec:
     """A codec for the byte-level vocabulary file ``vocabulary``, with a lexicon of the frequent words
-    of ``docs``. The sample and the number of words bound the lexicon; they change the speed only.
+    of ``docs``. All texts count, unless ``sample_rows`` bounds the cost. The lexicon changes the speed only.
 
     Special tokens in a text are encoded as such, and no others are added."""
     context = docs.sparkSession.sparkContext

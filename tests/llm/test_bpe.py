@@ -49,3 +49,9 @@ def test_automaton_numbers_words_in_order_and_shares_suffixes():
             state, total = (edge >> 32) - 1, total + (edge & 0xFFFFFFFF)
         assert total == place and table[state, 0]
     assert len(table) < 20
+
+
+def test_words_of_all_texts_count(spark):
+    """The frequent word stands in the last of many texts, all made up for the test."""
+    docs = spark.range(12_000, numPartitions=3).selectExpr("if(id = 11999, repeat('zyx ', 20000), 'a') AS text")
+    assert bpe.frequent_words(docs, "text", 1) == [b" zyx"]
