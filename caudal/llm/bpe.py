@@ -3,7 +3,8 @@
 Frequent words are compiled into a minimal acyclic automaton whose equal suffixes are shared. Its edges
 carry numbers that add up to the word's place in a list of ready token sequences. The tables lie in one
 file that Spark hands to the executors, where all workers map it into memory. Words that are not in the
-lexicon are merged by rank, many at a time, so the result is exact whatever the lexicon holds.
+lexicon are merged by rank, many at a time, so the result is exact whatever the lexicon holds. A word that
+occurs many times in a block of texts is encoded once.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ import os
 import re
 import tempfile
 import unicodedata
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
@@ -22,6 +22,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,6 +89,12 @@ def word_starts(data: np.ndarray, offsets: np.ndarray, special: re.Pattern | Non
     return at[start[:n]]
 
 
+def as_words(data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Words that lie end to end as an Arrow array over the same bytes."""
+    bounds = np.append(starts, len(data)).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
 class Merges:
     """A tokenizer's vocabulary: ids of bytes, ranks of pairs, and the bytes of every id."""
 
@@ -109,11 +116,19 @@ class Merges:
         self.keys, self.ranks = keys[order], order.astype(np.int32)
         self.made = np.array([vocab[a + b] for a, b in pairs], np.int64)
 
+    def ranks_at(self, places: np.ndarray, ids: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Rank of the pair that begins at each of ``places``; ``NEVER`` if it is unknown or the word ends there."""
+        after = np.minimum(places + 1, len(ids) - 1)
+        keys = ids[places] << 32 | ids[after]
+        found = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where((self.keys[found] == keys) & (word[places] == word[after]) & (places < after), self.ranks[found], NEVER)
+
     def encode_words(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of many words end to end, and the number of ids of each word.
 
         In every pass each word merges its pair of lowest rank, wherever it occurs; a word without a
-        known pair is done. Long words would need too many passes and are merged pair by pair."""
+        known pair is done. Only pairs beside a merge are looked up again. Long words would need too many
+        passes and are merged pair by pair."""
         short = np.flatnonzero(sizes <= LONG)
         word = np.repeat(short, sizes[short])
         ids = self.of_byte[data[spread(starts[short], sizes[short])]]
@@ -122,11 +137,8 @@ class Merges:
             merged = self.merge_long(self.of_byte[data[starts[i] : starts[i] + sizes[i]]].tolist())
             done_words.append(np.full(len(merged), i))
             done_ids.append(np.array(merged, np.int64))
+        ranks = self.ranks_at(np.arange(len(ids)), ids, word)
         while len(ids):
-            keys = np.append(ids[:-1] << 32 | ids[1:], -1)
-            place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            known = (self.keys[place] == keys) & np.append(word[:-1] == word[1:], False)
-            ranks = np.where(known, self.ranks[place], NEVER)
             heads = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             lowest = np.repeat(np.minimum.reduceat(ranks, heads), np.diff(np.append(heads, len(ids))))
             done = lowest == NEVER
@@ -139,7 +151,10 @@ class Merges:
             ids[run] = self.made[ranks[run]]
             keep = ~done
             keep[run + 1] = False
-            ids, word = ids[keep], word[keep]
+            merged = np.cumsum(keep)[run] - 1
+            ids, word, ranks = ids[keep], word[keep], ranks[keep]
+            beside = np.concatenate([merged, merged[merged > 0] - 1])
+            ranks[beside] = self.ranks_at(beside, ids, word)
         words = np.concatenate(done_words)
         return np.concatenate(done_ids)[np.argsort(words, kind="stable")], np.bincount(words, minlength=len(starts))
 
@@ -218,19 +233,30 @@ class Codec:
     vocabulary: str
     lexicon: str
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts end to end, and the offsets that part the texts; null is empty."""
+    def coded(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each block of texts: the token ids of its distinct words end to end, the number of ids of each,
+        which of them every word is, and the number of words before each text and after the last."""
         merges, lexicon = opened(self.vocabulary, self.lexicon)
         data, offsets = text_bytes(texts)
-        ids, ends = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
         for first, end in blocks(offsets):
             part, bounds = data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first]
             starts = word_starts(part, bounds, lexicon.special)
-            tokens, counts = lexicon.encode_words(merges, part, starts, np.diff(np.append(starts, len(part))))
-            upto = np.append(0, np.cumsum(counts))
-            ids.append(tokens)
-            ends.append(ends[-1][-1] + upto[np.searchsorted(starts, bounds[1:])])
-        return np.concatenate(ids), np.concatenate(ends)
+            words = as_words(part, starts).dictionary_encode()
+            distinct, places = text_bytes(words.dictionary)
+            yield *lexicon.encode_words(merges, distinct, places[:-1], np.diff(places)), words.indices.to_numpy(), np.searchsorted(starts, bounds)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts end to end, and the offsets that part the texts; null is empty."""
+        ids, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+        for tokens, counts, word, before in self.coded(texts):
+            ids.append(tokens[spread((np.cumsum(counts) - counts)[word], counts[word])])
+            sizes.append(np.diff(np.append(0, np.cumsum(counts[word]))[before]))
+        return np.concatenate(ids), np.cumsum(np.concatenate(sizes))
+
+    def sizes(self, texts: pa.Array) -> np.ndarray:
+        """Number of token ids of every text."""
+        sizes = [np.diff(np.append(0, np.cumsum(counts[word]))[before]) for _, counts, word, before in self.coded(texts)]
+        return np.concatenate([np.zeros(0, np.int64), *sizes])
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text of token ids in UTF-8; bytes that form no character become replacement marks."""
@@ -249,7 +275,7 @@ class Codec:
 
     def count(self, text: Column | str) -> Column:
         """Column of the number of tokens; a null text has none."""
-        return F.arrow_udf(lambda texts: pa.array(np.diff(self.encode(texts)[1]), pa.int64()), "long")(text)
+        return F.arrow_udf(lambda texts: pa.array(self.sizes(texts), pa.int64()), "long")(text)
 
     def text(self, ids: Column | str) -> Column:
         """Column of texts from a column of token ids; null gives an empty text."""
@@ -348,13 +374,13 @@ def frequent_words(docs: DataFrame, text_col: str, words: int, sample_rows: int
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(0))
-            counts: Counter = Counter()
+            found = [pa.table({"word": pa.array([], pa.large_binary()), "n": pa.array([], pa.int64())})]
             for first, end in blocks(offsets):
                 part = data[offsets[first] : offsets[end]]
-                starts = word_starts(part, offsets[first : end + 1] - offsets[first])
-                whole, ends = part.tobytes(), np.append(starts[1:], len(part)).tolist()
-                counts.update(whole[a:b] for a, b in zip(starts.tolist(), ends) if b - a <= 32)
-            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+                words, n = pc.value_counts(as_words(part, word_starts(part, offsets[first : end + 1] - offsets[first]))).flatten()
+                found.append(pa.table({"word": words, "n": n}).filter(pc.less_equal(pc.binary_length(words), 32)))
+            counts = pa.concat_tables(found).group_by("word", use_threads=False).aggregate([("n", "sum")])
+            yield from counts.select(["word", "n_sum"]).cast(pa.schema([("word", pa.binary()), ("n_sum", pa.int64())])).rename_columns(["word", "n"]).to_batches()
 
     texts = docs.select(text_col)
     if sample_rows is not None:

@@ -5,6 +5,7 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -55,3 +56,18 @@ def test_words_of_all_texts_count(spark):
     """The frequent word stands in the last of many texts, all made up for the test."""
     docs = spark.range(12_000, numPartitions=3).selectExpr("if(id = 11999, repeat('zyx ', 20000), 'a') AS text")
     assert bpe.frequent_words(docs, "text", 1) == [b" zyx"]
+
+
+def test_a_repeated_word_is_encoded_once(vocabulary, tmp_path, monkeypatch):
+    """Texts made up for the test."""
+    merges, path = bpe.Merges(vocabulary), str(tmp_path / "lexicon")
+    bpe.Lexicon.write(path, merges, [b" the"])
+    monkeypatch.setattr(bpe, "opened", lambda *_: (merges, bpe.Lexicon(path, merges)))
+    codec, texts = bpe.Codec("", ""), ["qzyx" + " qzyx the" * 999, None, " qzyx", ""]
+    ((_, counts, word, _),) = codec.coded(pa.array(texts))
+    assert len(counts) == 3 and len(word) == 2000
+    library = Tokenizer.from_file(vocabulary)
+    want = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    ids, offsets = codec.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == want
+    assert codec.sizes(pa.array(texts)).tolist() == [len(x) for x in want]
