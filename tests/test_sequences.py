@@ -69,3 +69,10 @@ def test_median_inside_a_long_run_of_equal_values(spark):
         df = spark.createDataFrame([(v,) for v in values], "v long")
         assert middle_values(df, "v") == (sorted(values)[(len(values) - 1) // 2], sorted(values)[len(values) // 2])
     assert middle_values(df.where("v is null"), "v") is None
+
+
+def test_rows_are_shuffled_once_to_look_back(spark):
+    df = spark.createDataFrame(made_up_rows(), "id string, k string, ts timestamp")
+    out = count_in_lookback(df, "k", "ts", "id", MICROS_PER_DAY, 91 * MICROS_PER_DAY, "c")
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert out.columns == ["id", "k", "ts", "c"] and out.count() == df.count()

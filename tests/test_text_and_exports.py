@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from caudal.functions import text as tagging
 from caudal.operators import text
 from caudal.sources import exports
 from caudal.sources.tables import load
@@ -29,6 +30,15 @@ def test_addresses_in_notes(spark):
         assert (r.observacao, r.logradouro_extraido, r.numero, r.referencia) in ADDRESSES
 
 
+def test_category_counts_each_keyword_once(spark):
+    # Notes made up for the test: no hit, a tie that the earlier category wins, no text.
+    df = spark.createDataFrame([("bom dia",), ("troca do esgoto",), ("vazando no ramal, troca",), (None,)], "low string")
+    found = df.select(tagging.category("low", lowered=True).alias("c"))
+    assert [r.c for r in found.collect()] == ["NAO_CLASSIFICADO", "ESGOTAMENTO", "REDE_DISTRIBUICAO", "NAO_CLASSIFICADO"]
+    plan = df.select(tagging.category("low", lowered=True).alias("c"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("vazamento") == 1
+
+
 def test_exports_loaded_plus_rejected_equals_input(spark, odd_dir):
     raw = load(spark, odd_dir, "ticket_exports")
     good, bad = exports.load_exports(raw)
