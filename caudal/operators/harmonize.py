@@ -1,6 +1,6 @@
 """One spelling per name: values of a column that differ only in case, accents or white space become one.
 
-Spellings are counted first, so names are compared and chosen among distinct values; only spellings that
+Stored values are counted first, so they are trimmed, compared and chosen among distinct ones; only those that
 give way are then looked up for the tickets.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType
 
 from caudal.functions.exprs import WS, strip
 from caudal.operators.features import at_hand
+from caudal.session import written
 
 NAMED = ["tipo", "especificacao", "servico", "unidade_os", "setor", "bairro", "localidade", "logradouro", "situacao", "mes"]
 
@@ -48,14 +49,15 @@ def harmonize(t: DataFrame, columns: list[str] = NAMED) -> DataFrame:
     """``t`` with each value of ``columns`` in its name's most frequent trimmed spelling, counted over all
     rows; ties go to the smallest by code point. ``matricula`` is cleaned as an account. Other columns and
     the number of rows stay as they are."""
-    t = t.withColumns({c: trimmed(c) for c in columns} | {"matricula": clean_account("matricula")})
+    t = t.withColumn("matricula", clean_account("matricula"))
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in columns]))
     counts = t.select(pairs.alias("p")).select("p.*").where("v is not null").groupBy("c", "v").count()
     # Most columns are in upper case without accents, so the name is often the spelling itself.
-    named = counts.withColumn("name", plain_names("v"))
-    chosen = named.groupBy("c", "name").agg(F.min(F.struct(-F.col("count"), "v"))["v"].alias("best"))
-    changed = at_hand(named.join(chosen, ["c", "name"]).where("v != best").select("c", "v", "best"))
+    named = written(counts.withColumn("spelling", trimmed("v")).withColumn("name", plain_names("spelling")), "spellings")
+    spellings = named.where("name is not null").groupBy("c", "name", "spelling").agg(F.sum("count").alias("n"))
+    chosen = spellings.groupBy("c", "name").agg(F.min(F.struct(-F.col("n"), "spelling"))["spelling"].alias("best"))
+    changed = at_hand(named.join(chosen, ["c", "name"], "left").where(~F.col("v").eqNullSafe(F.col("best"))).select("c", "v", "best"))
     for c in columns:
-        own = changed.where(F.col("c") == c).select(F.col("v").alias(c), F.col("best").alias("_best"))
-        t = t.join(own, c, "left").withColumn(c, F.coalesce("_best", c)).drop("_best")
+        own = changed.where(F.col("c") == c).select(F.col("v").alias(c), F.struct("best").alias("_new"))
+        t = t.join(own, c, "left").withColumn(c, F.when(F.col("_new").isNotNull(), F.col("_new.best")).otherwise(F.col(c))).drop("_new")
     return t

@@ -80,3 +80,11 @@ def test_harmonized_names(spark, root):
 def test_accounts_are_cleaned(spark):
     df = spark.createDataFrame([(" 12.0 ",), ("NaN",), ("nan.0",), ("1.0.0",), (" None",), (None,)], "m string")
     assert [r[0] for r in df.select(harmonize.clean_account("m")).collect()] == ["12", None, None, "1.0", None, None]
+
+
+def test_only_distinct_values_are_trimmed(spark):
+    # Names made up for the test: outer and inner white space, a placeholder, accents, a null.
+    df = spark.createDataFrame([(v, "1") for v in ("SÃO  JOSÉ ", "Sao Jose", "Sao Jose", " NaN", None, "CENTRO")], "bairro string, matricula string")
+    found = harmonize.harmonize(df, ["bairro"])
+    assert Counter(r.bairro for r in found.collect()) == {"Sao Jose": 3, None: 2, "CENTRO": 1}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(bairro") == 0
