triage_backtest: ask once for an account's history, not five times

Symptom: triage_backtest shuffled 933 MB for 70 MB of tickets; most of it was copies of ticket ids.
Evidence: each ticket was sent eight times with its id, key and time to the place where history is counted, three of them with the same question. Over 917,951 tickets that exchange wrote 430 MB and the one that gathers the answers by id 155 MB.
Fix: an account's tickets are sent on again without id once they are 6 and 12 months old, so one question per ticket gives all account counts, and two give those of the street. Tickets after the last judged one and totals nobody asks for are left out before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 985 -> 1134 s, shuffle 9.49 -> 6.51 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.34 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 411 MB; at 6 GB of input CPU 6007 -> 4764 s, shuffle 56.30 -> 38.37 GB, spill 0.01 -> 0.00 GB, read 14.03 -> 14.03 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 923 -> 512 MB; with hot keys, at 1 GB of input CPU 1179 -> 1116 s, shuffle 9.14 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.31 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 327 -> 411 MB.

@@ -9,11 +9,13 @@ a small per-(key, slice) summary whose size is bounded by the number of slices,
 * ``count_in_lookback``: how many rows of the same key fall in a time range before each row,
   computed from exact prefix counts C(x) = #rows with time <= x within slices as wide as that range.
 * ``first_at_or_after``: the earliest time of the same key at least so much later than each row.
-* ``counts_upto``: how many events of a key lie up to the times asked for.
+* ``counts_upto``: how many events of a key, by kind, lie up to the times asked for.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,20 +119,24 @@ def first_at_or_after(
     return found.select("_row.*", F.coalesce("_in", "_next").alias(out))
 
 
-def counts_upto(events: DataFrame, probes: DataFrame, out: str, slice_micros: int = LOOKBACK_SLICE_MICROS) -> DataFrame:
-    """``probes`` with ``out``: how many ``events`` of the same ``key`` have a time ``us`` (epoch microseconds)
-    up to the probe's own.
-
-    Both are ordered together inside (key, time slice) partitions, and a running total per slice adds what
-    lies before. ``key`` and ``us`` must not be null."""
-    asked = F.struct(*probes.columns)
-    points = events.select("key", "us", F.lit(1).alias("_ev")).unionByName(
-        probes.select("key", "us", F.lit(0).alias("_ev"), asked.alias("_probe")), allowMissingColumns=True
+def counts_upto(
+    events: DataFrame, probes: DataFrame, kinds: Sequence[str], slice_micros: int = LOOKBACK_SLICE_MICROS
+) -> DataFrame:
+    """``probes`` with a column for each of ``kinds``: how many ``events`` of that ``kind`` and the same ``key``
+    have a time ``us`` (epoch microseconds) up to the probe's own.
+
+    Both are ordered together inside (key, time slice) partitions, and running totals per slice add what
+    lies before. Key and time of a probe and the kind of an event must not be null."""
+    asked = F.struct(*[c for c in probes.columns if c not in ("key", "us")])
+    points = events.select("key", "us", "kind").unionByName(
+        probes.select("key", "us", asked.alias("_probe")), allowMissingColumns=True
     ).withColumn("_s", _slice_of(F.col("us"), slice_micros))
-    inside = Window.partitionBy("key", "_s").orderBy("us", F.col("_ev").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    points = points.withColumn("_in", F.sum("_ev").over(inside))
+    is_probe, of_kind = F.col("kind").isNull(), {k: F.count_if(F.col("kind") == k) for k in kinds}
+    inside = Window.partitionBy("key", "_s").orderBy("us", is_probe).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    points = points.withColumns({f"_in_{k}": n.over(inside) for k, n in of_kind.items()})
     before = Window.partitionBy("key").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    slices = points.groupBy("key", "_s").agg(F.sum("_ev").alias("_n"))
-    slices = slices.select("key", "_s", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    slices = points.groupBy("key", "_s").agg(F.count_if(is_probe).alias("_probes"), *[n.alias(k) for k, n in of_kind.items()])
+    slices = slices.withColumns({f"_before_{k}": F.coalesce(F.sum(k).over(before), F.lit(0)) for k in kinds})
+    slices = slices.where("_probes > 0").drop("_probes", *kinds)
     found = points.where("_probe is not null").join(slices, ["key", "_s"])
-    return found.select("_probe.*", (F.col("_in") + F.col("_before")).alias(out))
+    return found.select("key", "us", "_probe.*", *[(F.col(f"_in_{k}") + F.col(f"_before_{k}")).alias(k) for k in kinds])

@@ -17,26 +17,34 @@ def past_demands(t: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each ticket of a valid account, closed at least 31 days before ``as_of``, as a demand that arrives at
     its closing time: ``id`` and the counts of the triage over tickets whose time lies strictly before.
 
-    Counts within n days are those up to the arrival less those up to n + 1 days before it, so one ordered
-    pass per account and search term gives all of them."""
-    judged = t.where(is_valid_account("matricula") & (F.col("data_encerramento") <= ts_literal(as_of - timedelta(days=31))))
+    Counts within n days are those up to the arrival less those more than n days older. For accounts, each
+    ticket is sent on as an event of its own once it is that old, so a demand asks for its account once. A
+    search term can match far more tickets than there are demands, so there the demand asks once more."""
+    last = ts_literal(as_of - timedelta(days=31))
+    judged = t.where(is_valid_account("matricula") & (F.col("data_encerramento") <= last))
     judged = tr.street_search_term(judged.select("id", "matricula", F.coalesce("logradouro", F.lit("")).alias("logradouro"), micros("data_encerramento").alias("at")))
     account, street = F.concat(F.lit("a"), "matricula"), F.when(F.col("termo_valido"), F.concat(F.lit("s"), F.lower("termo_busca")))
-    asked = {"q_mat_total": (account, None), "q_mat_6m": (account, 181), "q_mat_12m": (account, 366), "q_logr": (street, None), "q_logr_6m": (street, 181)}
-    probe = lambda key, before, name, sign: F.struct(
-        key.alias("key"), (F.col("at") - before).alias("us"), F.lit(name).alias("name"), F.lit(sign).alias("sign")
-    )
-    probes = [probe(key, 1, name, 1) for name, (key, _) in asked.items()]
-    probes += [probe(key, days * MICROS_PER_DAY, name, -1) for name, (key, days) in asked.items() if days]
+    asked = {"account": (account, 1), "street": (street, 1), "street_6m": (street, 181 * MICROS_PER_DAY)}
+    probes = [F.struct(key.alias("key"), (F.col("at") - before).alias("us"), F.lit(name).alias("name")) for name, (key, before) in asked.items()]
     probes = judged.select("id", F.explode(F.array(*probes)).alias("p")).select("id", "p.*").where("key is not null")
 
     times = t.select("matricula", F.lower("logradouro").alias("_street"), F.coalesce(micros("data_encerramento"), micros("created_at")).alias("us"))
     streets = times.where("_street is not null").select("_street").distinct()
-    by_account = times.where(is_valid_account("matricula")).select(account.alias("key"), "us")
-    by_term = times.join(tr.matching_streets(judged, streets), "_street").select(F.concat(F.lit("s"), "_term").alias("key"), "us")
-    counted = counts_upto(by_account.unionAll(by_term), probes, "n")
-    signed = F.col("n") * F.col("sign")
-    return counted.groupBy("id").agg(*[F.coalesce(F.sum(F.when(F.col("name") == name, signed)), F.lit(0)).alias(name) for name in asked])
+    ages = {"all": 0, "over_6m": 181 * MICROS_PER_DAY - 1, "over_12m": 366 * MICROS_PER_DAY - 1}
+    aged = F.explode(F.array(*[F.struct((F.col("us") + age).alias("us"), F.lit(kind).alias("kind")) for kind, age in ages.items()]))
+    by_account = times.where(is_valid_account("matricula")).select(account.alias("key"), aged.alias("e")).select("key", "e.*")
+    by_term = times.join(tr.matching_streets(judged, streets), "_street").select(F.concat(F.lit("s"), "_term").alias("key"), "us", F.lit("all").alias("kind"))
+    # No demand sees what comes after the last of them; tickets without any time count as the oldest.
+    events = by_account.unionAll(by_term).where(F.coalesce(F.col("us") <= micros(last), F.lit(True)))
+    counted = counts_upto(events, probes, list(ages))
+    total = lambda name, n: F.coalesce(F.sum(F.when(F.col("name") == name, n)), F.lit(0))
+    return counted.groupBy("id").agg(
+        total("account", F.col("all")).alias("q_mat_total"),
+        total("account", F.col("all") - F.col("over_6m")).alias("q_mat_6m"),
+        total("account", F.col("all") - F.col("over_12m")).alias("q_mat_12m"),
+        total("street", F.col("all")).alias("q_logr"),
+        (total("street", F.col("all")) - total("street_6m", F.col("all"))).alias("q_logr_6m"),
+    )
 
 
 def triage_backtest(t: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

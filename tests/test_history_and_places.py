@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caudal.functions.exprs import ts_literal
-from caudal.operators import harmonize, history, maintenance, triage
+from caudal.operators import harmonize, history, maintenance, sequence, triage
 from caudal.plans import backtest
 from caudal.session import shared_dir
 from caudal.sources.demands import read_demands
@@ -61,6 +61,23 @@ def test_replayed_triage_equals_sql(spark, root):
     assert_same_rows(got, duck(root).execute(backtest.TRIAGE_BACKTEST_SQL).fetchall())
 
 
+def test_replayed_triage_asks_at_most_three_times_per_ticket(spark, monkeypatch):
+    # Tickets made up for the test (id, account, street, day of closing): "b" comes twice, "c" has no street, "d" was
+    # never closed and "e" has no time at all.
+    day = lambda n: None if n is None else datetime.fromtimestamp(1_600_000_000 + 86_400 * n, timezone.utc)
+    rows = [("a", "1", "RUA FLOR", 0), ("b", "1", "RUA FLOR", 181), ("b", "1", "RUA FLOR", 181), ("c", "1", None, 180)]
+    rows += [("d", "1", "RUA FLORIDA", None), ("e", None, "RUA FLOR", None), ("f", "1", "RUA", 366), ("g", "2", "Rua Flor", 365)]
+    t = spark.createDataFrame(
+        [(i, account, street, day(n), None if i == "e" else day(10)) for i, account, street, n in rows],
+        "id string, matricula string, logradouro string, data_encerramento timestamp, created_at timestamp",
+    )
+    asked = []
+    monkeypatch.setattr(backtest, "counts_upto", lambda events, probes, *a: asked.append(probes) or sequence.counts_upto(events, probes, *a))
+    found = {r.id: tuple(r)[1:] for r in backtest.past_demands(t).collect()}
+    assert found == {"a": (0, 0, 0, 1, 0), "b": (6, 4, 6, 6, 2), "c": (2, 2, 2, 0, 0), "f": (5, 0, 4, 0, 0), "g": (0, 0, 0, 5, 0)}
+    assert {r.id: r["count"] for r in asked[0].groupBy("id").count().collect()} == {"a": 3, "b": 6, "c": 1, "f": 1, "g": 3}
+
+
 def test_harmonized_names(spark, root):
     t = load(spark, root, "tickets")
     once = harmonize.harmonize(t)

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 from caudal.functions.exprs import MICROS_PER_DAY, MICROS_PER_HOUR
 from caudal.operators.selection import middle_values, order_statistics
-from caudal.operators.sequence import count_in_lookback, neighbours
+from caudal.operators.sequence import count_in_lookback, counts_upto, neighbours
 
 
 def made_up_rows(n=400, seed=7):
@@ -76,3 +76,13 @@ def test_rows_are_shuffled_once_to_look_back(spark):
     out = count_in_lookback(df, "k", "ts", "id", MICROS_PER_DAY, 91 * MICROS_PER_DAY, "c")
     assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert out.columns == ["id", "k", "ts", "c"] and out.count() == df.count()
+
+
+def test_counts_up_to_a_time_match_brute_force(spark):
+    # Events and questions made up for the test: two kinds, equal times, a key without events, one without a time.
+    rng = random.Random(5)
+    events = [(rng.choice("ab"), rng.choice([None, *range(40)]), rng.choice("xy")) for _ in range(300)]
+    probes = [(i, rng.choice("abc"), rng.randint(-5, 50)) for i in range(60)]
+    found = counts_upto(spark.createDataFrame(events, "key string, us long, kind string"), spark.createDataFrame(probes, "id int, key string, us long"), ["x", "y"], slice_micros=7)
+    want = {i: tuple(sum(k == key and kind == c and (t is None or t <= us) for k, t, kind in events) for c in "xy") for i, key, us in probes}
+    assert {r.id: (r.x, r.y) for r in found.collect()} == want
