@@ -263,10 +263,13 @@ def assign_ids(good: DataFrame, loaded_at: datetime) -> DataFrame:
     )
 
 
-def load_exports(raw: DataFrame, loaded_at: datetime | None = None) -> tuple[DataFrame, DataFrame]:
-    """(ticket rows ready to store, rejected rows) from raw export rows."""
+def load_exports(
+    raw: DataFrame, loaded_at: datetime | None = None, prepared: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(ticket rows ready to store, rejected rows) from raw export rows. The rows that ``prepare_exports`` made
+    of them can be given as ``prepared``, so a caller can keep them while it stores both."""
     loaded_at = loaded_at or datetime.now(timezone.utc)
-    prepared = prepare_exports(raw)
+    prepared = prepare_exports(raw) if prepared is None else prepared
     good, _ = split_rejects(prepared)
     tickets = assign_ids(good, loaded_at).select(*[c for c in sources_of(good) if c != "arquivo"], *TICKET_COLUMNS)
     return tickets, rejected_rows(prepared)

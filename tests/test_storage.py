@@ -43,6 +43,19 @@ def test_folder_load_is_repeatable_and_keeps_rejects(spark, tmp_path):
     assert [(r.origem, r.ss, r.reasons) for r in rejects] == [("y", "8", ["bad_data_encerramento"])] * 2
 
 
+def test_folder_load_reads_its_files_once(spark, tmp_path, monkeypatch):
+    # Export rows made up for the test. The file is mended while the load runs, after the tickets are written.
+    (tmp_path / "in").mkdir()
+    file, write = tmp_path / "in" / "f.csv", exports.write_tickets
+    file.write_text("ss,encerramento\n7,05/03/2024\n8,31/02/2024\n")
+    monkeypatch.setattr(exports, "write_tickets", lambda *a: (write(*a), file.write_text("ss,encerramento\n7,05/03/2024\n8,28/02/2024\n")))
+    loaded = jobs.load_export_folder(spark, str(tmp_path / "in"), str(tmp_path / "store"))
+    assert [r.ss for r in loaded.collect()] == ["7"]
+    assert [r.ss for r in spark.read.parquet(str(tmp_path / "store/rejects")).collect()] == ["8"]
+    again = jobs.load_export_folder(spark, str(tmp_path / "in"), str(tmp_path / "store"))
+    assert sorted(r.ss for r in again.collect()) == ["7", "8"]
+
+
 def test_lookups_skip_what_they_do_not_need(spark, sf_dir, tmp_path):
     t, path = load(spark, sf_dir, "tickets").repartition(2), str(tmp_path / "tickets")
     assert exports.write_tickets(t, path) == t.count()
